@@ -81,3 +81,14 @@ def h(*parts: str) -> str:
 def md5_uniform(text_expr: str) -> str:
     """First 8 hex digits of MD5 as an unsigned integer over 2^32."""
     return f"(CAST(('0x' || substr(md5({text_expr}), 1, 8)) AS UBIGINT) / 4294967296.0)"
+
+
+def half_up_div(total: str, count: str) -> str:
+    """``total / count`` rounded half-up to cents, in exact integer cents.
+
+    DuckDB divides decimals in floating point, so the division is done on
+    whole cents instead.
+    """
+    cents = f"CAST(({total}) * 100 AS HUGEINT)"
+    n = f"CAST(nullif({count}, 0) AS HUGEINT)"
+    return f"CAST(CAST(sign({cents}) * ((abs({cents}) * 2 + {n}) // (2 * {n})) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(18,2))"
