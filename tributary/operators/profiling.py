@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from tributary.functions.paths import path_date
 from tributary.sources.landing import LANDED_AT, LANDING_FILE, source_columns
 
+# Parts of a stacked key tuple; keys have at most three columns.
+KEY_WIDTH = 3
 # Column types that cannot serve as business keys.
 INELIGIBLE_TYPES = (T.BooleanType, T.FloatType, T.DoubleType, T.ArrayType, T.MapType, T.StructType)
 
@@ -77,89 +79,110 @@ def eligible_columns(df: DataFrame) -> list[str]:
     return [c for c in source_columns(df) if not isinstance(types[c], INELIGIBLE_TYPES)]
 
 
-def stacked_values(df: DataFrame, keys: Sequence[Sequence[str]], extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per (input row, key): the key's index and its value tuple as text.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    A single column keeps its text value (NULL stays NULL); a composite is the
-    JSON array of its parts, which is never NULL and keeps NULL parts apart
-    from each other, so equal text means an equal tuple.
+
+def sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def stacked_values(df: DataFrame, keys: Sequence[Sequence[str]], extra: dict[str, str] | None = None) -> DataFrame:
+    """One row per (input row, key): the key's index and its value tuple.
+
+    The tuple is a struct of up to three text parts, padded with NULLs, so
+    keys of any table and size stack into one column; the struct itself is
+    never NULL, so a NULL value is a value of its own.  ``extra`` maps output
+    names to SQL expressions carried along (a table name, a snapshot date).
+    The stacking is one ``stack`` generator written as SQL text, which keeps
+    plan building cheap however many keys are profiled.
     """
+    extra = extra or {}
+    width = max(KEY_WIDTH, *[len(k) for k in keys])
     entries = []
     for i, key in enumerate(keys):
-        if len(key) == 1:
-            value = F.col(key[0]).cast("string")
-            has_null = F.col(key[0]).isNull()
-        else:
-            value = F.to_json(F.array(*[F.col(c).cast("string") for c in key]))
-            has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
-        entries.append(F.struct(F.lit(i).alias("k"), value.alias("v"), has_null.alias("n")))
-    return df.select(*extra, F.explode(F.array(*entries)).alias("_e")).select(
-        *[e for e in extra], F.col("_e.k").alias("key_index"), F.col("_e.v").alias("value"), F.col("_e.n").alias("has_null")
-    )
+        parts = [f"cast({_quoted(c)} as string)" for c in key] + ["cast(null as string)"] * (width - len(key))
+        value = "named_struct(" + ", ".join(f"'p{j}', {p}" for j, p in enumerate(parts)) + ")"
+        has_null = " or ".join(f"{_quoted(c)} is null" for c in key)
+        entries.append(f"{i}, {value}, ({has_null})")
+    generator = f"stack({len(keys)}, {', '.join(entries)}) as (key_index, value, has_null)"
+    return df.selectExpr(*[f"{expr} as {_quoted(name)}" for name, expr in extra.items()], generator)
 
 
-def exact_key_counts(df: DataFrame, keys: Sequence[Sequence[str]], group: Sequence[str] = ()) -> DataFrame:
-    """Exact rows, distinct tuples (NULL a value) and rows with a NULL part, per key.
+def exact_counts_of(stacked: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Exact rows, distinct values (NULL a value) and NULL rows per group of stacked values.
 
-    Values are first grouped by (key, value) with map-side combining, so
-    low-cardinality keys shrink before the shuffle; then each key's groups
-    are counted.  One scan serves every key.
+    Values are first grouped with map-side combining, so low-cardinality keys
+    shrink before the shuffle; then each key's value groups are counted.
     """
-    stacked = stacked_values(df, keys, [F.col(g) for g in group])
-    per_value = stacked.groupBy(*group, "key_index", "value").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("has_null").alias("_null")
-    )
-    return per_value.groupBy(*group, "key_index").agg(
+    per_value = stacked.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_rows"), F.max("has_null").alias("_null"))
+    return per_value.groupBy(*group).agg(
         F.sum("_rows").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_values"),
         F.sum(F.when(F.col("_null"), F.col("_rows")).otherwise(0)).alias("null_rows"),
     )
 
 
-def approx_key_counts(df: DataFrame, keys: Sequence[Sequence[str]], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct tuples (NULL a value) and exact NULL rows per key, without a shuffle of values."""
-    stacked = stacked_values(df, keys)
-    return stacked.groupBy("key_index").agg(
+def approx_counts_of(stacked: DataFrame, group: Sequence[str], rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct values (NULL a value) and exact NULL rows per group, with no shuffle of values."""
+    return stacked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("total_rows"),
-        approx_distinct(F.col("value"), rsd).alias("_distinct"),
+        approx_distinct(F.to_json(F.col("value")), rsd).alias("_distinct"),
         F.count_if(F.col("has_null")).alias("null_rows"),
-        F.max(F.col("value").isNull().cast("int")).alias("_has_null_value"),
+        F.lit(0).alias("_has_null_value"),
     ).select(
-        "key_index",
+        *group,
         "total_rows",
         (F.col("_distinct") + F.coalesce(F.col("_has_null_value"), F.lit(0))).cast("double").alias("distinct_estimate"),
         "null_rows",
     )
 
 
+def exact_key_counts(df: DataFrame, keys: Sequence[Sequence[str]], group: Sequence[str] = ()) -> DataFrame:
+    """Exact rows, distinct tuples (NULL a value) and rows with a NULL part, per key."""
+    stacked = stacked_values(df, keys, {g: _quoted(g) for g in group})
+    return exact_counts_of(stacked, [*group, "key_index"])
+
+
+def approx_key_counts(df: DataFrame, keys: Sequence[Sequence[str]], rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct tuples (NULL a value) and exact NULL rows per key."""
+    return approx_counts_of(stacked_values(df, keys), ["key_index"], rsd)
+
+
 def column_profile(tables: Sequence[tuple[str, DataFrame]], rsd: float | None = None) -> DataFrame:
-    """Per (table, eligible column): rows, distinct values (NULL a value), NULL rows."""
-    parts = []
+    """Per (table, eligible column): rows, distinct values (NULL a value), NULL rows.
+
+    The values of every table are stacked into one plan and aggregated once.
+    """
+    parts, names = [], {}
     for name, df in tables:
         columns = eligible_columns(df)
-        if not columns:
-            continue
-        names = F.array(*[F.lit(c) for c in columns])
-        if rsd is None:
-            counts = exact_key_counts(df, [[c] for c in columns])
-            counts = counts.select(
-                F.lit(name).alias("table_name"),
-                F.element_at(names, F.col("key_index") + 1).alias("column_name"),
-                F.col("total_rows").cast("long"),
-                F.col("distinct_values").cast("long"),
-                F.col("null_rows").cast("long"),
-                (F.col("distinct_values") / F.col("total_rows")).alias("uniqueness_ratio"),
-            )
-        else:
-            counts = approx_key_counts(df, [[c] for c in columns], rsd).select(
-                F.lit(name).alias("table_name"),
-                F.element_at(names, F.col("key_index") + 1).alias("column_name"),
-                F.col("total_rows").cast("long"),
-                "distinct_estimate",
-                F.col("null_rows").cast("long"),
-            )
-        parts.append(counts)
-    return _union(parts)
+        if columns:
+            names[name] = columns
+            parts.append(stacked_values(df, [[c] for c in columns], {"table_name": sql_literal(name)}))
+    stacked = _union(parts)
+    lookup = F.create_map(
+        *[x for name, cols in names.items() for i, c in enumerate(cols) for x in (F.lit(f"{name}|{i}"), F.lit(c))]
+    )
+    column_name = F.element_at(lookup, F.concat_ws("|", F.col("table_name"), F.col("key_index").cast("string")))
+    if rsd is None:
+        counts = exact_counts_of(stacked, ["table_name", "key_index"])
+        return counts.select(
+            "table_name",
+            column_name.alias("column_name"),
+            F.col("total_rows").cast("long"),
+            F.col("distinct_values").cast("long"),
+            F.col("null_rows").cast("long"),
+            (F.col("distinct_values") / F.col("total_rows")).alias("uniqueness_ratio"),
+        )
+    counts = approx_counts_of(stacked, ["table_name", "key_index"], rsd)
+    return counts.select(
+        "table_name",
+        column_name.alias("column_name"),
+        F.col("total_rows").cast("long"),
+        "distinct_estimate",
+        F.col("null_rows").cast("long"),
+    )
 
 
 def repeated_drops(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
