@@ -42,16 +42,23 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def insert_only_merge(
-    spark: SparkSession, df: DataFrame, target: str, keys: Sequence[str], label: str = "merge"
+    spark: SparkSession,
+    df: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    label: str = "merge",
+    existing: DataFrame | None = None,
 ) -> int:
     """Append the rows of ``df`` whose keys the target does not hold yet.
 
     Keys compare NULL-safely.  Stored rows are never updated, so running the
     same load twice inserts nothing the second time.  ``df`` must hold one
     row per key.  Returns the number of rows inserted, counted while the
-    rows are written rather than by a second scan.
+    rows are written rather than by a second scan.  ``existing`` may pass the
+    stored table when the caller has already read it.
     """
-    existing = read_if_exists(spark, target)
+    if existing is None:
+        existing = read_if_exists(spark, target)
     if existing is not None:
         stored = existing.select(*keys)
         df = df.join(stored, _null_safe_keys(df, stored, keys), "left_anti")
