@@ -28,3 +28,9 @@ def parse_money(text: Column | str) -> Column:
     c = col_of(text).cast("string")
     exact = F.when(c.rlike(PLAIN_DECIMAL), c).try_cast("decimal(38,18)")
     return F.round(exact, 2).try_cast("decimal(18,2)")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(col_of(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
