@@ -36,6 +36,7 @@ def test_matches_sql_on_odd_tables(spark, odd, name, sql):
 
 
 def test_redemption_is_capped_at_the_balance(spark):
+    # made-up member and requests
     state = spark.createDataFrame([("LOY1", 1000, 0, 300)], "loyalty_customer_id string, points int, redeemed_points int, available_points int")
     events = spark.createDataFrame(
         [(1, "loyalty", "redemption", "LOY1", 200), (2, "loyalty", "redemption", "LOY1", 200), (3, "loyalty", "redemption", "LOY9", 50)],
@@ -46,6 +47,7 @@ def test_redemption_is_capped_at_the_balance(spark):
 
 
 def test_remap_fails_when_lookup_is_not_many_to_one(spark):
+    # made-up orders and a lookup that maps one customer to two ERP ids
     rows = spark.createDataFrame([("o1", "c1"), ("o2", "c2")], "order_id string, customer_id string")
     lookup = spark.createDataFrame([("c1", "ERP1"), ("c1", "ERP2"), ("c2", "ERP3")], "customer_id string, erp_customer_id string")
     with pytest.raises(PySparkException):

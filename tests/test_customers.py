@@ -62,6 +62,7 @@ def test_tiers(spark):
 
 
 def test_money_and_time_parsing(spark):
+    # made-up amounts and timestamps in the layouts the source systems use
     df = spark.createDataFrame(
         [("12.345",), ("12,50",), ("",), ("NaN",), ("-3",), (None,), ("0.005",)], "v string"
     )

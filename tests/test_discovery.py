@@ -151,6 +151,7 @@ def test_reply_statuses(spark):
 
 
 def test_custom_reviewer_failure_stays_on_its_row(spark):
+    # made-up requests; the reviewer fails on one of them
     requests = spark.createDataFrame([("good", 1, "[]", "p"), ("bad", 0, "[]", "p")],
                                      "table_name string, candidate_count int, candidates_json string, prompt string")
 
@@ -165,6 +166,7 @@ def test_custom_reviewer_failure_stays_on_its_row(spark):
 
 
 def test_latest_decision_wins_whatever_the_column_order(spark):
+    # made-up candidates and steward decisions
     candidates = spark.createDataFrame(
         [("t", 1, ["a", "b"], "STRONG"), ("t", 2, ["c"], "REVIEW")],
         "table_name string, rank int, columns array<string>, classification string",

@@ -146,13 +146,14 @@ SAME_AS = (
 )
 
 # Phone evidence: CRM and web identities whose phones end in the same eleven digits.
+PHONE_RULE = "EXACT_PHONE"
 PHONE_SAME_AS = SameAsSpec(
     "same_as_link_customer",
     (
-        ("crm_customers", MatchRule("crm_customer_id", "CRM", "phone", "EXACT_PHONE", phone_digits_tail)),
+        ("crm_customers", MatchRule("crm_customer_id", "CRM", "phone", PHONE_RULE, phone_digits_tail)),
         (
             "ecommerce_customers",
-            MatchRule("ecommerce_customer_id", "ECOMMERCE", "phone_number", "EXACT_PHONE", phone_digits_tail),
+            MatchRule("ecommerce_customer_id", "ECOMMERCE", "phone_number", PHONE_RULE, phone_digits_tail),
         ),
     ),
 )

@@ -13,10 +13,11 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.operators.vault import LoadResult, load
-from tributary.plans.vault_config import OBJECTS, PHONE_SAME_AS, TIERS, stage_object
+from tributary.plans.vault_config import OBJECTS, PHONE_RULE, PHONE_SAME_AS, TIERS, stage_object
 from tributary.sources.landing import read_bronze
 from tributary.sources.storage import run_folder
 
@@ -149,8 +150,10 @@ def same_as_customer_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def same_as_phone_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Phone evidence appended to the same-as link, insert-only."""
-    target = f"{run_folder(spark, 'vault')}/same_as_link_customer"
-    staged = stage_object(PHONE_SAME_AS, bronze_reader(spark, base_dir))
-    load(spark, staged, target)
-    return spark.read.parquet(target)
+    """Phone evidence appended insert-only to a loaded same-as link; the phone edges it holds."""
+    target_root = run_folder(spark, "vault")
+    bronze = bronze_reader(spark, base_dir)
+    load_objects(spark, bronze, target_root, ["same_as_link_customer"])
+    load(spark, stage_object(PHONE_SAME_AS, bronze), f"{target_root}/same_as_link_customer")
+    stored = spark.read.parquet(f"{target_root}/same_as_link_customer")
+    return stored.filter(F.col("match_rule") == PHONE_RULE)
