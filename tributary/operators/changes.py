@@ -47,8 +47,15 @@ def clean_events(events: DataFrame) -> DataFrame:
     )
 
 
-def first_drop(df: DataFrame, key: str, file_column: str = "landing_file") -> DataFrame:
-    """State as first delivered: the rows of the earliest dated file, one per normalised id."""
+def first_drop(
+    df: DataFrame, key: str, file_column: str = "landing_file", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """State as first delivered: the rows of the earliest dated file, one per normalised id.
+
+    With ``columns`` only those are carried, so the scan reads no other column.
+    """
+    if columns is not None:
+        df = df.select(key, *[c for c in columns if c != key], file_column)
     dated = df.withColumn("_day", path_date(file_column))
     first = dated.agg(F.min("_day").alias("_first_day"))
     rows = dated.join(F.broadcast(first), F.col("_day") == F.col("_first_day")).drop("_first_day", "_day")

@@ -23,8 +23,8 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.clean_events(read_table(spark, base_dir, "change_events"))
 
 
-def _state(spark: SparkSession, base_dir: str, table: str, key: str) -> DataFrame:
-    return ops.first_drop(read_table(spark, base_dir, table), key)
+def _state(spark: SparkSession, base_dir: str, table: str, key: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    return ops.first_drop(read_table(spark, base_dir, table), key, columns=columns)
 
 
 def change_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -33,17 +33,17 @@ def change_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_contact_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = _state(spark, base_dir, "crm_customers", "crm_customer_id")
+    state = _state(spark, base_dir, "crm_customers", "crm_customer_id", ("phone", "email", "street", "city", "state"))
     return ops.apply_contact_changes(state, _events(spark, base_dir))
 
 
 def apply_logins(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = _state(spark, base_dir, "ecommerce_customers", "ecommerce_customer_id")
+    state = _state(spark, base_dir, "ecommerce_customers", "ecommerce_customer_id", ("last_login", "browser", "device"))
     return ops.apply_logins(state, _events(spark, base_dir))
 
 
 def accumulate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = _state(spark, base_dir, "erp_customers", "erp_customer_id")
+    state = _state(spark, base_dir, "erp_customers", "erp_customer_id", ("total_orders", "total_spent", "last_purchase"))
     return ops.accumulate_orders(state, _events(spark, base_dir))
 
 
@@ -52,7 +52,9 @@ def recompute_changed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def redeem_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    state = _state(spark, base_dir, "loyalty_customers", "loyalty_customer_id")
+    state = _state(
+        spark, base_dir, "loyalty_customers", "loyalty_customer_id", ("points", "redeemed_points", "available_points")
+    )
     return ops.redeem_points(state, _events(spark, base_dir))
 
 

@@ -40,7 +40,9 @@ def system_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inject_defects(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = first_drop(read_table(spark, base_dir, "crm_customers"), "crm_customer_id")
+    clean = first_drop(
+        read_table(spark, base_dir, "crm_customers"), "crm_customer_id", columns=("full_name", "middle_name", "email", "phone")
+    )
     return matching.inject_defects(clean)
 
 
