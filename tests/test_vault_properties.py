@@ -140,3 +140,11 @@ def test_load_reports_rejected_rows(spark):
     df = bronze(spark, [("A", T0, "crm", None), ("", T0, "crm", None), (None, T0, "crm", None)], "id string")
     result = load(spark, stage_hub("hub", "customer", [(df, "id", "CRM")]), f"{run_folder(spark, 'rejects')}/hub")
     assert (result.rows_inserted, result.rows_rejected) == (1, 2)
+
+
+def test_catalog_tables_round_trip(spark, small, tmp_path):
+    from tributary.sources.landing import ensure_schema, read_catalog_table, read_table
+
+    ensure_schema(spark, "bronze_test.crm_customers", str(tmp_path / "bronze_test"))
+    read_table(spark, small, "crm_customers").write.mode("overwrite").saveAsTable("bronze_test.crm_customers")
+    assert read_catalog_table(spark, "bronze_test.crm_customers").count() == read_table(spark, small, "crm_customers").count()

@@ -51,10 +51,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def quote_identifier(name: str) -> str:
+    """A possibly qualified catalog name with each part quoted."""
+    return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name, quoting each part of the name."""
-    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
-    return spark.table(quoted)
+    return spark.table(quote_identifier(name))
+
+
+def ensure_schema(spark: SparkSession, table_name: str, location: str | None = None) -> None:
+    """Create the schema (database) of a qualified table name if it does not exist."""
+    parts = table_name.split(".")
+    if len(parts) > 1:
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_identifier('.'.join(parts[:-1]))}{where}")
 
 
 def source_columns(df: DataFrame) -> list[str]:
