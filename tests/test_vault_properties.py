@@ -148,3 +148,14 @@ def test_catalog_tables_round_trip(spark, small, tmp_path):
     ensure_schema(spark, "bronze_test.crm_customers", str(tmp_path / "bronze_test"))
     read_table(spark, small, "crm_customers").write.mode("overwrite").saveAsTable("bronze_test.crm_customers")
     assert read_catalog_table(spark, "bronze_test.crm_customers").count() == read_table(spark, small, "crm_customers").count()
+
+
+def test_salted_hot_values_give_the_same_pairs(spark):
+    # made-up evidence: one e-mail shared by many identities in two systems
+    crm = bronze(spark, [(f"C{i}", "shared@e", T0, "crm", None) for i in range(40)], "id string, email string")
+    web = bronze(spark, [(f"W{i}", "shared@e", T0, "ecommerce", None) for i in range(30)], "wid string, mail string")
+    rules = [(crm, MatchRule("id", "CRM", "email", "EXACT_EMAIL")), (web, MatchRule("wid", "ECOMMERCE", "mail", "EXACT_EMAIL"))]
+    plain = stage_same_as("same_as", rules).frame
+    salted = stage_same_as("same_as", rules, hot_value_rows=5).frame
+    assert plain.count() == 40 * 30
+    assert spark_rows(plain) == spark_rows(salted)

@@ -280,6 +280,8 @@ def stage_same_as(
     name: str,
     evidence: Sequence[tuple[DataFrame, MatchRule]],
     fallback_source: str | None = None,
+    hot_value_rows: int = 10_000,
+    max_salts: int = 64,
 ) -> Staged:
     """Pair identities of different contexts that share a value under a rule.
 
@@ -288,6 +290,13 @@ def stage_same_as(
     stored once with ``left < right``; per (left, right, rule) the value
     with the earliest pair time (the later side's load time), then the
     smallest value, is kept.  Identities are never merged.
+
+    A value shared by more than ``hot_value_rows`` identities is split into
+    salt buckets: its left rows take one bucket each and its right rows are
+    repeated once per bucket, so its pairs are produced by many tasks instead
+    of one.  Every pair still appears exactly once.  The table of hot values
+    has at most (evidence rows / ``hot_value_rows``) entries, which bounds
+    what is broadcast.
     """
     parts = []
     for df, rule in evidence:
@@ -315,11 +324,20 @@ def stage_same_as(
         .groupBy("rule", "value", "hk", "ctx")
         .agg(_earliest(F.col("_t"), F.col("_s")).alias("first"))
     )
-    left, right = ev.alias("l"), ev.alias("r")
+    hot = (
+        ev.groupBy("rule", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > hot_value_rows)
+        .select("rule", "value", F.least(F.ceil(F.col("_n") / hot_value_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+    )
+    salted = ev.join(F.broadcast(hot), ["rule", "value"], "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    left = salted.withColumn("_salt", F.pmod(F.xxhash64("hk"), F.col("_salts"))).alias("l")
+    right = salted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).alias("r")
     pairs = left.join(
         right,
         (F.col("l.rule") == F.col("r.rule"))
         & (F.col("l.value") == F.col("r.value"))
+        & (F.col("l._salt") == F.col("r._salt"))
         & (F.col("l.ctx") != F.col("r.ctx"))
         & (F.col("l.hk") < F.col("r.hk")),
     ).select(
