@@ -229,23 +229,24 @@ def satellite_rows(
 def collapse_versions(rows: DataFrame, parent_hk: str) -> DataFrame:
     """Keep one row per version key and drop consecutive repeats.
 
-    Per (parent, load time, source date) the smallest hashdiff wins.  A
-    parent's rows are ordered by load time, then source date (NULL first);
-    the first row and every row whose hashdiff differs from the previous
-    kept row remain, so A, B, B, A gives three versions.  Both window passes
-    share one partitioning by parent key, so there is a single shuffle.
+    Per (parent, load time, source date) the row with the smallest hashdiff
+    wins.  That choice is an aggregate, so Spark combines repeated rows on
+    the map side before shuffling: a key with very many repeated rows costs
+    no more than any other.  A parent's versions, at most one per delivery,
+    are then ordered by load time and source date (NULL first); the first and
+    every version whose hashdiff differs from the one before remain, so
+    A, B, B, A gives three versions.
     """
-    order = [F.col("load_datetime"), F.col(SOURCE_DATE).asc_nulls_first(), F.col("hashdiff")]
-    w = Window.partitionBy(parent_hk).orderBy(*order)
-    first_of_key = (
-        F.lag("load_datetime").over(w).isNull()
-        | ~(
-            F.lag("load_datetime").over(w).eqNullSafe(F.col("load_datetime"))
-            & F.lag(SOURCE_DATE).over(w).eqNullSafe(F.col(SOURCE_DATE))
-        )
+    version_key = [parent_hk, "load_datetime", SOURCE_DATE]
+    rest = [c for c in rows.columns if c not in version_key]
+    deduped = rows.groupBy(*version_key).agg(
+        F.min_by(F.struct(*[F.col(c) for c in rest]), F.col("hashdiff")).alias("_row")
     )
-    versions = rows.withColumn("_first", first_of_key).filter("_first").drop("_first")
-    changed = F.lag("hashdiff").over(w).isNull() | (F.lag("hashdiff").over(w) != F.col("hashdiff"))
+    versions = deduped.select(*[F.col(c) for c in rows.columns if c in version_key], *[F.col(f"_row.{c}").alias(c) for c in rest])
+    versions = versions.select(*rows.columns)
+    order = Window.partitionBy(parent_hk).orderBy(F.col("load_datetime"), F.col(SOURCE_DATE).asc_nulls_first())
+    previous = F.lag("hashdiff").over(order)
+    changed = previous.isNull() | (previous != F.col("hashdiff"))
     return versions.withColumn("_changed", changed).filter("_changed").drop("_changed")
 
 
