@@ -4,9 +4,9 @@ The change feed is delivered at least once and partly late.  Events are
 reduced to one row per ``event_id`` (its earliest delivery) and then applied
 by event order, not arrival order: for each column the latest event by
 ``(event_time, event_id)`` that sets it wins.  Every rule is an aggregate
-per customer with map-side combining, so a monitoring account that sends a
-tenth of all events costs no more than any other key.  Events for customers
-the state does not know are ignored.
+per customer with map-side combining, computed before the join to the state,
+so a monitoring account that sends a tenth of all events costs no more than
+any other key.  Events for customers the state does not know are ignored.
 """
 
 from __future__ import annotations
@@ -62,13 +62,18 @@ def first_drop(
     return pick_one(rows.withColumn(key, norm(key)), [key], [F.col(file_column)])
 
 
-def events_for(events: DataFrame, state: DataFrame, key: str, system: str, types: Sequence[str] | None) -> DataFrame:
-    """Clean events of one system (and types) whose customer the state knows."""
-    chosen = events.filter(F.col("source_system") == system)
+def events_of(events: DataFrame, system: str, types: Sequence[str] | None) -> DataFrame:
+    """Clean events of one system (and types) with a customer id."""
+    chosen = events.filter((F.col("source_system") == system) & F.col("customer_id").isNotNull())
     if types is not None:
         chosen = chosen.filter(F.col("event_type").isin(list(types)))
+    return chosen
+
+
+def events_for(events: DataFrame, state: DataFrame, key: str, system: str, types: Sequence[str] | None) -> DataFrame:
+    """Clean events of one system (and types) whose customer the state knows."""
     known = state.select(F.col(key).alias("customer_id"))
-    return chosen.join(known, "customer_id", "left_semi")
+    return events_of(events, system, types).join(known, "customer_id", "left_semi")
 
 
 def _latest(condition: Column, *values: str) -> Column:
@@ -80,7 +85,7 @@ def _latest(condition: Column, *values: str) -> Column:
 
 def apply_contact_changes(state: DataFrame, events: DataFrame, key: str = "crm_customer_id") -> DataFrame:
     """Phone, e-mail and address from the latest events that set them, else the state's."""
-    used = events_for(events, state, key, "crm", ("phone_change", "email_change", "address_change"))
+    used = events_of(events, "crm", ("phone_change", "email_change", "address_change"))
     t = F.col("event_type")
     changes = used.groupBy("customer_id").agg(
         _latest((t == "phone_change") & F.col("phone").isNotNull(), "phone").alias("_phone"),
@@ -103,7 +108,7 @@ def apply_contact_changes(state: DataFrame, events: DataFrame, key: str = "crm_c
 
 def apply_logins(state: DataFrame, events: DataFrame, key: str = "ecommerce_customer_id") -> DataFrame:
     """Last login, and browser or device from the latest login that gives them."""
-    used = events_for(events, state, key, "ecommerce", ("login",))
+    used = events_of(events, "ecommerce", ("login",))
     logins = used.groupBy("customer_id").agg(
         F.max("event_time").alias("_last"),
         _latest(F.col("browser").isNotNull(), "browser").alias("_browser"),
@@ -141,7 +146,7 @@ def purchase_payments(purchases: DataFrame) -> DataFrame:
 
 def accumulate_orders(state: DataFrame, events: DataFrame, key: str = "erp_customer_id") -> DataFrame:
     """Add each customer's purchase count and amount to the state's totals."""
-    purchases = events_for(events, state, key, "erp", ("purchase",))
+    purchases = events_of(events, "erp", ("purchase",))
     added = purchases.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.coalesce(F.col("amount"), F.lit(Decimal("0.00")))).alias("_amount"),
@@ -176,7 +181,7 @@ def recompute_changed(accumulated: DataFrame, multiplier: Decimal = Decimal("3.0
 
 def redeem_points(state: DataFrame, events: DataFrame, key: str = "loyalty_customer_id") -> DataFrame:
     """Move requested points from available to redeemed, never beyond the balance."""
-    requests = events_for(events, state, key, "loyalty", ("redemption",))
+    requests = events_of(events, "loyalty", ("redemption",))
     asked = requests.groupBy("customer_id").agg(
         F.sum(F.coalesce(F.col("points_requested").cast("long"), F.lit(0))).alias("_asked")
     )
@@ -194,12 +199,14 @@ def redeem_points(state: DataFrame, events: DataFrame, key: str = "loyalty_custo
 
 def changed_rows(states: Sequence[tuple[str, DataFrame, str]], events: DataFrame) -> DataFrame:
     """Per (system, customer) known to that system's state, the number of its events."""
-    parts = [
-        events_for(events, state, key, system, None).select("source_system", "customer_id")
-        for system, state, key in states
-    ]
-    touched = reduce(lambda a, b: a.unionByName(b), parts)
-    return touched.groupBy("source_system", "customer_id").agg(F.count(F.lit(1)).alias("events"))
+    parts = []
+    for system, state, key in states:
+        counted = events_of(events, system, None).groupBy("source_system", "customer_id").agg(
+            F.count(F.lit(1)).alias("events")
+        )
+        known = state.select(F.col(key).alias("customer_id"))
+        parts.append(counted.join(known, "customer_id", "left_semi").select("source_system", "customer_id", "events"))
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def highest_number(ids: DataFrame, key: str, prefix: str) -> Column:

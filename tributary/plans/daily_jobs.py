@@ -110,7 +110,12 @@ def apply_day(
     customers while the state is written.
     """
     key = system.key
-    touched = ops.events_for(events, state, key, system.name, None).select(F.col("customer_id").alias(key)).distinct()
+    touched = (
+        ops.events_of(events, system.name, None)
+        .select(F.col("customer_id").alias(key))
+        .distinct()
+        .join(state.select(key), key, "left_semi")
+    )
     if system.name == "crm":
         updated = ops.apply_contact_changes(state, events, key)
         cols = ("phone", "email", "street", "city", "state")
