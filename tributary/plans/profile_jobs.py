@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import norm
-from tributary.functions.paths import path_date
 from tributary.operators import profiling as ops
-from tributary.sources.landing import LANDING_FILE, LANDING_TABLES, read_table
+from tributary.sources.landing import LANDING_TABLES, read_table
 
 # Every table of the extract folder that the summaries cover.
 SUMMARY_TABLES = (
@@ -92,8 +91,4 @@ def load_control(spark: SparkSession, base_dir: str) -> DataFrame:
         ("orders", tables["erp_orders"], [F.col("order_id")], True),
         ("payments", tables["erp_payments"], payment_columns, False),
     ]
-    return ops.load_control(spark, days, metrics)
-
-
-def landing_dates(df: DataFrame) -> DataFrame:
-    return df.select(path_date(LANDING_FILE).alias("day"))
+    return ops.load_control(days, metrics)

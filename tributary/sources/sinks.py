@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tributary.sources.storage import path_exists
 
@@ -68,12 +67,6 @@ def insert_only_merge(
     return int(observation.get.get("rows", 0) or 0)
 
 
-def widen_schema(existing: T.StructType, incoming: T.StructType) -> list[str]:
-    """Names of incoming columns the stored schema lacks."""
-    have = {f.name.lower() for f in existing.fields}
-    return [f.name for f in incoming.fields if f.name.lower() not in have]
-
-
 def append_evolving(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     """Append a run's rows to a stored table, accepting new columns.
 
