@@ -159,3 +159,32 @@ def test_salted_hot_values_give_the_same_pairs(spark):
     salted = stage_same_as("same_as", rules, hot_value_rows=5).frame
     assert plain.count() == 40 * 30
     assert spark_rows(plain) == spark_rows(salted)
+
+
+def test_loading_in_landing_order_equals_loading_at_once(spark, small):
+    from tributary.plans.vault_config import OBJECTS, stage_object
+    from tributary.sources.landing import read_bronze
+
+    names = ["hub_customer", "link_customer_order", "sat_customer_crm", "sat_order_erp", "same_as_link_customer"]
+    times = sorted(
+        r[0] for r in read_bronze(spark, small, "crm_customers").select(F.unix_micros("_ingested_at")).distinct().collect()
+    )
+    cutoffs = times[::4] + [times[-1]]
+    stepwise = run_folder(spark, "stepwise-load")
+    for cutoff in cutoffs:
+        def upto(name, cutoff=cutoff):
+            return read_bronze(spark, small, name).filter(F.unix_micros("_ingested_at") <= F.lit(cutoff))
+
+        for n in names:
+            load(spark, stage_object(OBJECTS[n], upto), f"{stepwise}/{n}")
+    at_once = run_folder(spark, "at-once-load")
+
+    def upto_last(name):
+        return read_bronze(spark, small, name).filter(F.unix_micros("_ingested_at") <= F.lit(times[-1]))
+
+    for n in names:
+        load(spark, stage_object(OBJECTS[n], upto_last), f"{at_once}/{n}")
+        a = spark.read.parquet(f"{stepwise}/{n}")
+        b = spark.read.parquet(f"{at_once}/{n}")
+        columns = [c for c in b.columns if not (n.startswith("hub_") and c == "record_source")]
+        assert spark_rows(a, columns) == spark_rows(b, columns), n

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.keys import hash_key, hash_typed, is_blank, norm
 from tributary.sources.landing import TECHNICAL_COLUMNS, source_columns
+from tributary.sources.metrics import observed_count
 from tributary.sources.sinks import insert_only_merge
 
 LOAD_TIME = "_ingested_at"
@@ -378,5 +379,5 @@ def load(spark: SparkSession, staged: Staged, target: str) -> LoadResult:
     inserted = insert_only_merge(spark, staged.frame, target, staged.keys, label=staged.name)
     rejected = 0
     if staged.rejected is not None:
-        rejected = int(staged.rejected.get.get("rejected", 0) or 0)
+        rejected = observed_count(staged.rejected, "rejected") or 0
     return LoadResult(staged.name, inserted, rejected)

@@ -25,6 +25,7 @@ from tributary.functions.rules import MONEY
 from tributary.functions.times import utc_date
 from tributary.operators import changes as ops
 from tributary.sources.landing import LANDED_AT, LANDING_FILE, read_table
+from tributary.sources.metrics import observed_count
 from tributary.sources.sinks import write_landing
 from tributary.sources.storage import run_folder
 
@@ -181,7 +182,7 @@ def run_days(
             seen = Observation(f"{system.name}_{label}_changed")
             write_landing(changed.observe(seen, F.count(F.lit(1)).alias("n")), f"{root}/landing", system.name, system.entity, day)
             new_state.unpersist()
-            return system.output, int(seen.get.get("n", 0)), int(orders.get.get("n", 0)) if orders else 0
+            return system.output, observed_count(seen, "n") or 0, (observed_count(orders, "n") or 0) if orders else 0
 
         with ThreadPoolExecutor(max_workers=len(SYSTEMS)) as pool:
             results = list(pool.map(one_system, SYSTEMS))

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.sources.metrics import observed_count
 from tributary.sources.storage import path_exists
 
 
@@ -64,7 +65,7 @@ def insert_only_merge(
     observation = Observation(f"{label}_inserted")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("append").parquet(target)
-    return int(observation.get.get("rows", 0) or 0)
+    return observed_count(observation, "rows") or 0
 
 
 def append_evolving(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
