@@ -297,8 +297,9 @@ def stage_same_as(
     salt buckets: its left rows take one bucket each and its right rows are
     repeated once per bucket, so its pairs are produced by many tasks instead
     of one.  Every pair still appears exactly once.  The table of hot values
-    has at most (evidence rows / ``hot_value_rows``) entries, which bounds
-    what is broadcast.
+    has at most (evidence rows / ``hot_value_rows``) entries; it is not
+    forced into a broadcast, so adaptive execution broadcasts it only when
+    it is small at run time and shuffles otherwise.
     """
     parts = []
     for df, rule in evidence:
@@ -332,7 +333,7 @@ def stage_same_as(
         .filter(F.col("_n") > hot_value_rows)
         .select("rule", "value", F.least(F.ceil(F.col("_n") / hot_value_rows), F.lit(max_salts)).cast("int").alias("_salts"))
     )
-    salted = ev.join(F.broadcast(hot), ["rule", "value"], "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    salted = ev.join(hot, ["rule", "value"], "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
     left = salted.withColumn("_salt", F.pmod(F.xxhash64("hk"), F.col("_salts"))).alias("l")
     right = salted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).alias("r")
     pairs = left.join(
