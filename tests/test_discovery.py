@@ -30,7 +30,7 @@ def _count(df: pd.DataFrame, key: tuple[str, ...]) -> tuple[int, int, int]:
     return len(sub), distinct, nulls
 
 
-def brute_force(path: str, table: str, threshold=0.999, limit=10, pool_size=12):
+def brute_force(path: str, table: str, threshold=0.999, limit=10, pool_size=12, max_columns=2):
     """The discovery rules applied exhaustively with pandas, without screens or pruning."""
     df = duckdb.sql(f"SELECT * FROM read_parquet('{path}/{table}.parquet')").df()
     dates = df["landing_file"].str.extract(r"/(\d{4}/\d{2}/\d{2})/")[0]
@@ -48,9 +48,10 @@ def brute_force(path: str, table: str, threshold=0.999, limit=10, pool_size=12):
     pool = [c for c in columns if _preferred(c) or ratio[(c,)] >= 0.01]
     pool.sort(key=lambda c: (not _preferred(c), -ratio[(c,)], c))
     pool = pool[:pool_size]
-    for pair in itertools.combinations(sorted(pool), 2):
-        if not perfect.intersection(pair):
-            stats[pair] = _count(analysed, pair)
+    for size in range(2, max_columns + 1):
+        for combo in itertools.combinations(sorted(pool), size):
+            if not perfect.intersection(combo):
+                stats[combo] = _count(analysed, combo)
     kept = {k: v for k, v in stats.items() if v[2] == 0 and v[1] / v[0] >= threshold}
     perfect_sets = [set(k) for k, v in kept.items() if v[1] == v[0]]
     minimal = [k for k in kept if not any(p < set(k) for p in perfect_sets)]
@@ -182,3 +183,25 @@ def test_latest_decision_wins_whatever_the_column_order(spark):
     got = {r.rank: r for r in review.apply_decisions(candidates, decisions).collect()}
     assert (got[1].status, got[1].decided_by) == ("REJECTED", "s2")
     assert (got[2].status, got[2].decided_by) == ("SUGGESTED", None)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_sketch_screen_keeps_the_same_candidates(spark, data_root, sf):
+    from tributary.plans.discovery_jobs import discover_keys
+
+    path = f"{data_root}/{sf}"
+    exact = discover_keys(spark, path, DiscoveryParams())
+    screened = discover_keys(spark, path, DiscoveryParams(screen_above=0))
+    columns = ["table_name", "rank", "columns", "score", "classification", "reason"]
+    assert sorted(tuple(r) for r in exact.select(*columns).collect()) == sorted(tuple(r) for r in screened.select(*columns).collect())
+
+
+def test_three_column_keys_match_brute_force(spark, small):
+    from tributary.plans.discovery_jobs import discover_keys
+
+    got = discover_keys(spark, small, DiscoveryParams(max_columns=3)).collect()
+    for table in ("erp_payments", "ecommerce_sellers", "loyalty_customers"):
+        mine = sorted(
+            (r.rank, r.columns, round(r.score, 9), r.stability_ratio, r.snapshot_count) for r in got if r.table_name == table
+        )
+        assert mine == brute_force(small, table, max_columns=3), table
