@@ -38,7 +38,8 @@ BANDS, BAND_VALUES = 25, 5
 #: Values compared at a time, and how often, before the exact check.
 STEP_VALUES, STEPS = 16, 4
 TOLERANCE = 1e-6
-BLOCK_TEXTS = 256
+#: Texts that a block holds, and shingles, whichever comes first; both only bound a task's memory.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1_024, 600_000
 
 _RANDOM = np.random.default_rng(20)
 _WORD_FACTORS = _RANDOM.integers(0, 2**64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -74,17 +75,17 @@ def minhashes(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return found
 
 
-def _signed(text: str) -> tuple[bytes | None, list[int]]:
-    """Digest of the shingle set and a bucket key for each band; (None, []) without words."""
+def _signed(text: str) -> tuple[bytes | None, int, list[int]]:
+    """Digest of the shingle set, its size, and a bucket key for each band; no digest without words."""
     own = shingles(text)
     if not len(own):
-        return None, []
+        return None, 0, []
     bands = minhashes(own, _HASH_FACTORS[: BANDS * BAND_VALUES]).reshape(BANDS, BAND_VALUES)
     keys = np.arange(BANDS, dtype=np.uint64)
     for column in bands.T:
         keys = _mixed(keys * np.uint64(31) + column)
     digest = np.array([len(own), own.sum(), np.bitwise_xor.reduce(_mixed(own))], dtype=np.uint64)
-    return digest.tobytes(), keys.view(np.int64).tolist()
+    return digest.tobytes(), len(own), keys.view(np.int64).tolist()
 
 
 def least_matches(threshold: float, tolerance: float) -> list[int]:
@@ -183,27 +184,31 @@ def join_near_copies(documents: DataFrame, threshold: float = THRESHOLD, toleran
     Rows that repeat a ``doc_id`` with its text count as copies.
     """
     spark = documents.sparkSession
-    kinds = [("digest", pa.binary()), ("bands", pa.list_(pa.int64()))]
+    kinds = [("digest", pa.binary()), ("size", pa.int64()), ("bands", pa.list_(pa.int64()))]
     signed = written(spark, map_texts(documents, lambda: _signed, kinds), "shingle-signatures")
     worded = signed.filter(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
     classes = written(
         spark,
         worded.groupBy("digest").agg(
-            F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("rep"),
+            F.count(F.lit(1)).alias("copies"),
+            F.first("size").alias("size"),
+            F.first("bands").alias("bands"),
         ),
         "shingle-classes",
     )
 
-    banded = classes.select("rep", F.explode("bands").alias("bucket"))
+    banded = classes.select("rep", "size", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = written(spark, banded.join(shared.drop("n"), "bucket"), "shingle-buckets")
-    cells = written(spark, met.groupBy("rep").agg(F.min("first").alias("cell")), "shingle-cells")
+    cells = written(spark, met.groupBy("rep", "size").agg(F.min("first").alias("cell")), "shingle-cells")
 
     in_bucket = met.join(cells, "rep").select("bucket", "cell").distinct()
     other = in_bucket.select("bucket", F.col("cell").alias("cell_2"))
     across = in_bucket.join(other, "bucket").filter("cell < cell_2").select("cell", "cell_2").distinct()
     within = cells.select("cell", F.col("cell").alias("cell_2")).distinct()
-    blocks = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
+    needed = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
+    blocks = cells.groupBy("cell").agg(needed.cast("int").alias("blocks"))
     units = (
         across.unionByName(within)
         .join(blocks, "cell")
