@@ -4,7 +4,8 @@ The similarity of two texts is the Jaccard index of their shingle sets.
 
 1. Texts with equal shingle sets form one class; only its first document goes on.
 2. MinHash values are cut into bands, and texts that agree in a band meet in a bucket.
-   Every text joins the cell of the smallest document that it meets in any bucket.
+   Every text joins the cell of the smallest document that it meets in any bucket, directly or
+   through one text between them.
    Any two texts that share a bucket lie in one cell or in two cells that the bucket joins.
 3. Cells are cut into blocks, and each pair of blocks is compared in one task, so each pair of
    texts is compared once, and a group of any size is spread over many tasks.
@@ -201,7 +202,10 @@ def join_near_copies(documents: DataFrame, threshold: float = THRESHOLD, toleran
     banded = classes.select("rep", "size", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = written(spark, banded.join(shared.drop("n"), "bucket"), "shingle-buckets")
-    cells = written(spark, met.groupBy("rep", "size").agg(F.min("first").alias("cell")), "shingle-cells")
+    nearest = met.groupBy("rep").agg(F.min("first").alias("cell"))
+    smallest = met.join(nearest, "rep").groupBy("bucket").agg(F.min("cell").alias("cell"))
+    cells = met.join(smallest, "bucket").groupBy("rep", "size").agg(F.min("cell").alias("cell"))
+    cells = written(spark, cells, "shingle-cells")
 
     in_bucket = met.join(cells, "rep").select("bucket", "cell").distinct()
     other = in_bucket.select("bucket", F.col("cell").alias("cell_2"))
