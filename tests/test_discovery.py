@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import itertools
 import json
 import re
@@ -185,21 +187,10 @@ def test_latest_decision_wins_whatever_the_column_order(spark):
     assert (got[2].status, got[2].decided_by) == ("SUGGESTED", None)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_sketch_screen_keeps_the_same_candidates(spark, data_root, sf):
-    from tributary.plans.discovery_jobs import discover_keys
-
-    path = f"{data_root}/{sf}"
-    exact = discover_keys(spark, path, DiscoveryParams())
-    screened = discover_keys(spark, path, DiscoveryParams(screen_above=0))
-    columns = ["table_name", "rank", "columns", "score", "classification", "reason"]
-    assert sorted(tuple(r) for r in exact.select(*columns).collect()) == sorted(tuple(r) for r in screened.select(*columns).collect())
-
-
 def test_three_column_keys_match_brute_force(spark, small):
-    from tributary.plans.discovery_jobs import discover_keys
+    from tributary.plans.discovery_jobs import KEY_SEARCH, discover_keys
 
-    got = discover_keys(spark, small, DiscoveryParams(max_columns=3)).collect()
+    got = discover_keys(spark, small, replace(KEY_SEARCH, max_columns=3)).collect()
     for table in ("erp_payments", "ecommerce_sellers", "loyalty_customers"):
         mine = sorted(
             (r.rank, r.columns, round(r.score, 9), r.stability_ratio, r.snapshot_count) for r in got if r.table_name == table

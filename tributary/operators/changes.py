@@ -26,6 +26,7 @@ from tributary.operators.selection import pick_one
 from tributary.operators.sequence import assign_sequence
 
 EVENT_ORDER = ("event_time", "event_id")
+EVENT_FACTS = ("event_id", "event_time", "received_at", "event_type", "source_system", "customer_id")
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -38,8 +39,19 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     return picked.select("event_id", *[F.col(f"_row.{c}").alias(c) for c in rest], "deliveries")
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Deduplicated events with the type trimmed and lower-cased and the id normalised."""
+def clean_events(
+    events: DataFrame, system: str | None = None, types: Sequence[str] = (), payload: Sequence[str] | None = None
+) -> DataFrame:
+    """Deduplicated events with the type trimmed and lower-cased and the id normalised.
+
+    With ``system``, only its events of the given ``types`` are read, and of the
+    payload only the given columns.  Deliveries of one event differ in nothing
+    but their time, so events can be chosen before repeated deliveries are dropped.
+    """
+    if system is not None:
+        events = events.filter((F.col("source_system") == system) & F.lower(F.trim("event_type")).isin(list(types)))
+    if payload is not None:
+        events = events.select(*EVENT_FACTS, *payload)
     return (
         dedupe_events(events)
         .withColumn("event_type", F.lower(F.trim("event_type")))

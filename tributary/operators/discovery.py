@@ -88,14 +88,12 @@ SCORE_SCHEMA = T.StructType(
 class DiscoveryParams:
     max_columns: int = 2
     threshold: float = 0.999
-    limit: int = 10
-    combination_limit: int = 12
+    # Candidates kept per table, and columns that composites are built from; None keeps all.
+    limit: int | None = None
+    combination_limit: int | None = None
     batch_size: int = 50
     rsd: float = 0.01
     latest_only: bool = True
-    # Composite keys are screened with sketches only when counting them all
-    # exactly would shuffle more stacked values than this.
-    screen_above: int = 20_000_000
 
     def validate(self) -> None:
         if not 1 <= self.max_columns <= 3:
@@ -104,9 +102,9 @@ class DiscoveryParams:
             raise ValueError("threshold must be in (0, 1]")
         if not 0 < self.rsd <= 0.1:
             raise ValueError("rsd must be in (0, 0.1]")
-        if self.combination_limit < 2:
+        if self.combination_limit is not None and self.combination_limit < 2:
             raise ValueError("combination_limit must be at least 2")
-        if self.limit < 1 or self.batch_size < 1:
+        if (self.limit is not None and self.limit < 1) or self.batch_size < 1:
             raise ValueError("limit and batch_size must be at least 1")
 
     @property
@@ -307,20 +305,7 @@ def discover(
                     continue
                 combos.append(tuple(combo))
         composite_plans.append((p, combos))
-    stacked_size = sum(len(ks) * next(iter(p.singles.values())).total_rows for p, ks in composite_plans)
-    if stacked_size > params.screen_above:
-        screened = _collect_counts([(p, ks) for p, ks in composite_plans if ks], params.batch_size, True, params.rsd)
-        exact_plans = []
-        for p, combos in composite_plans:
-            keep = []
-            for k in combos:
-                rows = screened.get((p.name, k))
-                if rows and rows[0].rows and rows[0].nulls == 0 and rows[0].distinct / rows[0].rows >= params.screen:
-                    keep.append(k)
-            exact_plans.append((p, keep))
-    else:
-        exact_plans = composite_plans
-    composites = _collect_counts([(p, ks) for p, ks in exact_plans if ks], params.batch_size, False, params.rsd)
+    composites = _collect_counts([(p, ks) for p, ks in composite_plans if ks], params.batch_size, False, params.rsd)
     for p in plans:
         if not p.singles:
             continue

@@ -67,4 +67,5 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
             break
         fingerprint = found
         current = _link_smaller(_link_larger(current)).checkpoint()
-    return current.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
+    roots = current.select(F.col("dst").alias("vertex"), F.col("dst").alias("component")).distinct()
+    return current.select(F.col("src").alias("vertex"), F.col("dst").alias("component")).unionByName(roots)

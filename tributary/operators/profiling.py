@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from tributary.functions.paths import path_date
 from tributary.sources.landing import LANDED_AT, LANDING_FILE, source_columns
 
+# Sketches that the values of one group are dealt over.
+SKETCH_PARTS = 4
 # Parts of a stacked key tuple; keys have at most three columns.
 KEY_WIDTH = 3
 # Column types that cannot serve as business keys.
@@ -32,13 +34,21 @@ def sketch_size(rsd: float) -> int:
     return min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
 
 
-def approx_distinct(c: Column, rsd: float = 0.01) -> Column:
-    """Approximate distinct count of non-NULL values with an HLL sketch.
+def approx_distinct(rows: DataFrame, group: Sequence[str], value: Column, rsd: float, *counts: tuple[str, Column]) -> DataFrame:
+    """Estimated distinct non-NULL values per group as ``distinct_estimate``, with further exact row ``counts``.
 
-    Sketches merge by taking register maxima, so the estimate does not depend
-    on row order or partitioning.
+    A sketch filled row by row estimates from the order in which values came; a union of
+    sketches estimates from its registers alone.  So values are dealt over a few sketches by
+    hash and these are united, which makes the estimate the same for every order and partitioning.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, sketch_size(rsd))).cast("double")
+    part = F.pmod(F.xxhash64(value), F.lit(SKETCH_PARTS))
+    sketches = rows.groupBy(*group, part.alias("_part")).agg(
+        F.hll_sketch_agg(value, sketch_size(rsd)).alias("_sketch"), *[count.alias(name) for name, count in counts]
+    )
+    return sketches.groupBy(*group).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias("distinct_estimate"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in counts],
+    )
 
 
 def table_summary(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
@@ -61,14 +71,15 @@ def distinct_stats(columns: Sequence[tuple[str, DataFrame, str]], rsd: float | N
     parts = []
     for name, df, column in columns:
         c = F.col(column)
-        distinct = F.count_distinct(c) if rsd is None else approx_distinct(c.cast("string"), rsd)
-        label = "distinct_values" if rsd is None else "distinct_estimate"
+        total, nulls = F.count(F.lit(1)), F.count_if(c.isNull())
+        if rsd is None:
+            label = "distinct_values"
+            counted = df.agg(total.alias("total_rows"), F.count_distinct(c).alias(label), nulls.alias("null_rows"))
+        else:
+            label = "distinct_estimate"
+            counted = approx_distinct(df, [], c.cast("string"), rsd, ("total_rows", total), ("null_rows", nulls))
         parts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("total_rows"),
-                distinct.alias(label),
-                F.count_if(c.isNull()).alias("null_rows"),
-            ).select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "total_rows", label, "null_rows")
+            counted.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "total_rows", label, "null_rows")
         )
     return _union(parts)
 
@@ -125,17 +136,9 @@ def exact_counts_of(stacked: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def approx_counts_of(stacked: DataFrame, group: Sequence[str], rsd: float = 0.01) -> DataFrame:
     """Estimated distinct values (NULL a value) and exact NULL rows per group, with no shuffle of values."""
-    return stacked.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        approx_distinct(F.to_json(F.col("value")), rsd).alias("_distinct"),
-        F.count_if(F.col("has_null")).alias("null_rows"),
-        F.lit(0).alias("_has_null_value"),
-    ).select(
-        *group,
-        "total_rows",
-        (F.col("_distinct") + F.coalesce(F.col("_has_null_value"), F.lit(0))).cast("double").alias("distinct_estimate"),
-        "null_rows",
-    )
+    counts = (("total_rows", F.count(F.lit(1))), ("null_rows", F.count_if(F.col("has_null"))))
+    estimated = approx_distinct(stacked, group, F.to_json(F.col("value")), rsd, *counts)
+    return estimated.select(*group, "total_rows", "distinct_estimate", "null_rows")
 
 
 def exact_key_counts(df: DataFrame, keys: Sequence[Sequence[str]], group: Sequence[str] = ()) -> DataFrame:

@@ -283,7 +283,6 @@ def stage_same_as(
     evidence: Sequence[tuple[DataFrame, MatchRule]],
     fallback_source: str | None = None,
     hot_value_rows: int = 10_000,
-    max_salts: int = 64,
 ) -> Staged:
     """Pair identities of different contexts that share a value under a rule.
 
@@ -331,7 +330,7 @@ def stage_same_as(
         ev.groupBy("rule", "value")
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") > hot_value_rows)
-        .select("rule", "value", F.least(F.ceil(F.col("_n") / hot_value_rows), F.lit(max_salts)).cast("int").alias("_salts"))
+        .select("rule", "value", F.ceil(F.col("_n") / hot_value_rows).cast("int").alias("_salts"))
     )
     salted = ev.join(hot, ["rule", "value"], "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
     left = salted.withColumn("_salt", F.pmod(F.xxhash64("hk"), F.col("_salts"))).alias("l")

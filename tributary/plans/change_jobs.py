@@ -19,8 +19,10 @@ SYSTEMS = (
 )
 
 
-def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.clean_events(read_table(spark, base_dir, "change_events"))
+def _events(
+    spark: SparkSession, base_dir: str, system: str | None = None, types: tuple[str, ...] = (), payload: tuple[str, ...] | None = None
+) -> DataFrame:
+    return ops.clean_events(read_table(spark, base_dir, "change_events"), system, types, payload)
 
 
 def _state(spark: SparkSession, base_dir: str, table: str, key: str, columns: tuple[str, ...] = ()) -> DataFrame:
@@ -34,17 +36,20 @@ def change_event_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_contact_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state(spark, base_dir, "crm_customers", "crm_customer_id", ("phone", "email", "street", "city", "state"))
-    return ops.apply_contact_changes(state, _events(spark, base_dir))
+    events = _events(spark, base_dir, "crm", ("phone_change", "email_change", "address_change"), ("phone", "email", "street", "city", "state"))
+    return ops.apply_contact_changes(state, events)
 
 
 def apply_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state(spark, base_dir, "ecommerce_customers", "ecommerce_customer_id", ("last_login", "browser", "device"))
-    return ops.apply_logins(state, _events(spark, base_dir))
+    events = _events(spark, base_dir, "ecommerce", ("login",), ("browser", "device"))
+    return ops.apply_logins(state, events)
 
 
 def accumulate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state(spark, base_dir, "erp_customers", "erp_customer_id", ("total_orders", "total_spent", "last_purchase"))
-    return ops.accumulate_orders(state, _events(spark, base_dir))
+    events = _events(spark, base_dir, "erp", ("purchase",), ("order_id", "amount"))
+    return ops.accumulate_orders(state, events)
 
 
 def recompute_changed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +60,8 @@ def redeem_points(spark: SparkSession, base_dir: str) -> DataFrame:
     state = _state(
         spark, base_dir, "loyalty_customers", "loyalty_customer_id", ("points", "redeemed_points", "available_points")
     )
-    return ops.redeem_points(state, _events(spark, base_dir))
+    events = _events(spark, base_dir, "loyalty", ("redemption",), ("points_requested",))
+    return ops.redeem_points(state, events)
 
 
 def changed_rows(spark: SparkSession, base_dir: str) -> DataFrame:

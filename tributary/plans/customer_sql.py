@@ -61,12 +61,7 @@ _TERMS = (
     "WHEN total_spent < 5000 THEN 'NET30' WHEN total_spent < 15000 THEN 'NET45' ELSE 'NET60' END"
 )
 _PICK = "(CAST(('0x' || substr(md5('42|' || erp_customer_id), 1, 8)) AS UBIGINT) % 2)"
-_MANAGER = f"""CASE {_GROUP}
-  WHEN 'Prospect' THEN CASE WHEN {_PICK} = 0 THEN 'Lucas Rocha' ELSE 'Marina Costa' END
-  WHEN 'Retail' THEN CASE WHEN {_PICK} = 0 THEN 'Pedro Lima' ELSE 'Juliana Alves' END
-  WHEN 'Silver' THEN CASE WHEN {_PICK} = 0 THEN 'Carlos Souza' ELSE 'Fernanda Martins' END
-  WHEN 'Gold' THEN CASE WHEN {_PICK} = 0 THEN 'Ricardo Gomes' ELSE 'Tatiane Melo' END
-  ELSE CASE WHEN {_PICK} = 0 THEN 'Eduardo Ribeiro' ELSE 'Patricia Araujo' END END"""
+_MANAGER = f"{_GROUP} || CASE WHEN {_PICK} = 0 THEN ' desk A' ELSE ' desk B' END"
 
 CUSTOMER_SEGMENT_SQL = f"""
 SELECT erp_customer_id, total_spent, {_GROUP} AS customer_group, {_TERMS} AS payment_terms, {_MANAGER} AS account_manager
