@@ -165,10 +165,11 @@ def estimate(patterns: Sequence[tuple[tuple[int, ...], int]], rules: int, rounds
 def judge(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add ``base_failed``, ``p_good`` and ``kept`` to measured documents.
 
-    ``measured`` is read twice: to count vote patterns over all documents that
-    pass the hard limits, and to weigh each document's votes.  Documents
+    ``measured`` is written once, so that neither counting vote patterns nor
+    filtering by the counts measures the texts again.  Documents
     without words fail the hard limits.
     """
+    measured = written(measured.sparkSession, measured, "rule-measures")
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
     names = [f"vote_{rule.name}" for rule in rules]
@@ -186,7 +187,6 @@ def judge(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, votes and verdict for every document."""
-    measured = written(spark, measure(read_table(spark, folder, "documents")), "rule-measures")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"]
-    judged = judge(measured)
+    judged = judge(measure(read_table(spark, folder, "documents")))
     return judged.select(*first, *[c for c in judged.columns if c.startswith("vote_")])

@@ -31,7 +31,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
 #: Base64 text, also broken into lines as in key files; hexadecimal text that starts as a sequence does.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
 HEX_BYTES = re.compile(r"(?<![0-9a-fA-F])30(?:[0-9a-fA-F]{2}){31,}")
 TOKEN = re.compile(r"(?<![\w.-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![\w-])")
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
@@ -112,10 +112,11 @@ def is_signed_token(header: str, payload: str) -> bool:
 
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
     for match in BASE64.finditer(text):
-        if (data := _decoded(match[0]))[:1] == b"\x30" and is_der_key(data):
-            yield match.start(), match.end(), "der_key"
-        elif data[:7] == b"openssh" and is_ssh_key(data):
-            yield match.start(), match.end(), "ssh_key"
+        for found in (match[0], match[0].rpartition("\n")[0].rstrip("\r")):  # the last line may be other text
+            data = _decoded(found)
+            if is_der_key(data) or is_ssh_key(data):
+                yield match.start(), match.start() + len(found), "der_key" if data[:1] == b"\x30" else "ssh_key"
+                break
     for match in HEX_BYTES.finditer(text):
         if is_der_key(bytes.fromhex(match[0])):
             yield match.start(), match.end(), "der_key"
