@@ -110,6 +110,27 @@ def test_pseudonyms_keep_form_and_links():
     assert len(own.replace(new)[1]) == len(found) and again != new
 
 
+def replaced(text: str) -> list[tuple[str, str]]:
+    return [(kind, text[start:end]) for start, end, kind in pseudonyms.Pseudonyms("key").replace(text)[1]]
+
+
+def test_values_next_to_other_numbers_are_replaced():
+    # The numbers are made up or published examples; they only pass the public checks on form.
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    for text in (f"{card} 123", f"{card} 12/27", f"12 {card}", f"{card} 2027", f"{card.replace(' ', '-')}-123", f"{card} 1"):
+        assert [value.replace("-", " ") for _, value in replaced(text)] == [card], text
+    own = pseudonyms.Pseudonyms("key")
+    for code in range(1000):  # a tenth of these have a fitting check digit as one number
+        assert own.replace(f"{card} {code:03}")[0] == f"{own.replace(card)[0]} {code:03}"
+    for text in (f"{account} EUR", f"{account} BANK 12", f"ID12 {account}"):
+        assert replaced(text) == [("iban", account)], text
+    for code in range(100, 1000):
+        assert replaced(f"{account} {code}") == [("iban", account)], code
+    for pair in ("2024-03-05 2024-03-06", "2024-03-05 123-45-6789", "123-45-6789 2024-03-05", "01.02.2024-05.02.2024"):
+        assert len(replaced(pair)) == 2, pair
+    assert replaced("4111 1111 1111 1112 123") == replaced("1.5 4111111111111112") == []
+
+
 def test_rule_counts_match_a_plain_count(spark, odd):
     def plain(text: str | None) -> tuple[int, ...]:
         text = text or ""

@@ -29,21 +29,43 @@ TRIAL_KEY = "trial"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-CANDIDATE = re.compile(
-    r"(?P<email>(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
-    r"|(?=[0-9A-Z])(?<![\w.])(?:"
-    r"(?P<iban>[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)"
-    r"|(?P<card>\d(?:[\x20-]?\d){12,18})"
-    r"|(?P<date>\d{4}-\d{2}-\d{2}|\d{1,2}(?P<mark>[./])\d{1,2}(?P=mark)\d{4})"
-    r"|(?P<ssn>\d{3}-\d{2}-\d{4})"
-    r"|(?P<ip>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<phone>(?:\+?1[\x20.-]?)?(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4})"
-    r")(?![\w]|[.-]\d)"
-    r"|(?P<plus>\+1[\x20.-]?(?:\(\d{3}\)\x20?|\d{3}[\x20.-]?)\d{3}[\x20.-]?\d{4})(?!\d)"
-    r"|(?P<paren>\(\d{3}\)\x20?\d{3}[\x20.-]\d{4})(?!\d)"
-)
-
-
+_BEFORE, _AFTER = r"(?<![\w.])", r"(?!\w|[.-]\d)"
+_CHECKED_AFTER = r"(?!\w|\.\d)"
+#: Characters of an account number, and the countries where it has so many.
+ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU",
+    31: "MT|SC", 32: "LC",
+}
+_ACCOUNTS = "|".join(rf"(?:{countries})\d\d(?:\x20?[A-Z0-9]){{{size - 4}}}" for size, countries in ACCOUNT_SIZES.items())
+#: What may begin at one place, in the order in which it is tried.  A card number comes last, since a
+#: tenth of all numbers have a fitting check digit; its usual groups are told from numbers next to it.
+FORMS = [
+    ("email", r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
+    ("iban", rf"{_BEFORE}(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNTS}){_CHECKED_AFTER}"),
+    ("iban", rf"{_BEFORE}[A-Z]{{2}}\d{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?{_CHECKED_AFTER}"),
+    (
+        "date",
+        rf"{_BEFORE}(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{1,2}}(?P<mark>[./])\d{{1,2}}(?P=mark)\d{{4}})"
+        rf"(?:{_AFTER}|(?=-\d{{1,4}}[./-]\d{{1,2}}[./-]\d))",
+    ),
+    ("ssn", rf"{_BEFORE}\d{{3}}-\d{{2}}-\d{{4}}{_AFTER}"),
+    ("ip", rf"{_BEFORE}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_AFTER}"),
+    ("phone", rf"{_BEFORE}(?:1[\x20.-]?)?(?:\(\d{{3}}\)\x20?|\d{{3}}[\x20.-])\d{{3}}[\x20.-]\d{{4}}{_AFTER}"),
+    ("phone", r"\+1[\x20.-]?(?:\(\d{3}\)\x20?|\d{3}[\x20.-]?)\d{3}[\x20.-]?\d{4}(?!\d)"),
+    ("phone", r"\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}(?!\d)"),
+    ("card", rf"{_BEFORE}(?:\d{{13,19}}|\d{{4}}(?:[\x20-]\d{{4}}){{3}}|\d{{4}}[\x20-]\d{{6}}[\x20-]\d{{4,5}}){_CHECKED_AFTER}"),
+    ("card", rf"{_BEFORE}\d{{4}}(?:(?:[\x20-]\d{{4}}){{2,3}}[\x20-]\d{{1,3}}|(?:[\x20-]\d{{3}}){{3}}){_CHECKED_AFTER}"),
+    # Any other groups, if no further number adjoins and no usual groups follow within.
+    (
+        "card",
+        rf"{_BEFORE}(?<!\d[\x20-])(?!(?:\d+[\x20-])+(?:\d{{13}}|\d{{4}}(?:[\x20-]\d{{4}}){{3}}|\d{{4}}[\x20-]\d{{6}}[\x20-]\d{{4}}))"
+        rf"\d(?:[\x20-]?\d){{12,18}}(?![\x20-]\d){_CHECKED_AFTER}",
+    ),
+]
+PLACE = re.compile(f"{FORMS[0][1]}|(?=[+(0-9A-Z])(?:{'|'.join(form for _, form in FORMS[1:])})")
+FORMS = [(kind, re.compile(form)) for kind, form in FORMS]
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -127,8 +149,6 @@ class Pseudonyms:
         area, exchange, line = self._mixed(values, "phone")
         return in_form(text, f"{country}{area}{exchange}{line:04}")
 
-    plus = paren = phone
-
     def date(self, text: str) -> str | None:
         parts = [int(x) for x in re.split(r"\D", text)]
         year_first = text[4:5] == "-"
@@ -184,19 +204,34 @@ class Pseudonyms:
     def _replacement(self, kind: str, text: str) -> str | None:
         return getattr(self, kind)(text)
 
+    def _read(self, text: str, start: int) -> tuple[str, int, str] | None:
+        """Kind, end and pseudonym of the valid value that begins at a place, if there is one."""
+        for kind, form in FORMS:
+            found = form.match(text, start)
+            while found:
+                new = self.replacement(kind, found[0])
+                if new is not None:
+                    return kind, found.end(), new
+                # Words after an account number look like a part of it.
+                space = text.rfind(" ", start, found.end()) if kind == "iban" else -1
+                found = form.match(text, start, space) if space > start else None
+        return None
+
     def replace(self, text: str) -> tuple[str, list[tuple[int, int, str]]]:
         """The text with pseudonyms, and (start, end, kind) of what was replaced in the given text."""
         if "@" not in text and not DIGIT.search(text):
             return text, []
-        out, found, at = [], [], 0
-        for match in CANDIDATE.finditer(text):
-            kind = match.lastgroup
-            new = self.replacement(kind, match[0])
-            if new is None:
+        out, found, at, seen = [], [], 0, 0
+        while place := PLACE.search(text, seen):
+            start = place.start()
+            value = self._read(text, start)
+            if value is None:
+                seen = start + 1
                 continue
-            out += [text[at : match.start()], new]
-            at = match.end()
-            found.append((match.start(), at, "phone" if kind in ("plus", "paren") else kind))
+            kind, end, new = value
+            out += [text[at:start], new]
+            found.append((start, end, kind))
+            at = seen = end
         return "".join([*out, text[at:]]), found
 
 
