@@ -131,6 +131,15 @@ def test_values_next_to_other_numbers_are_replaced():
     assert replaced("4111 1111 1111 1112 123") == replaced("1.5 4111111111111112") == []
 
 
+def test_phone_numbers_and_addresses_of_any_range_are_replaced():
+    # The numbers and addresses are made up.
+    for value in ("+1 (132) 555-1352", "(017) 055-7713", "132-155-1352"):
+        assert replaced(f"at {value}.") == [("phone", value)]
+    for value in ("233.254.104.120", "0.1.2.3", "255.255.255.255"):
+        assert replaced(f"at {value}.") == [("ip", value)]
+    assert replaced("256.1.1.1 and 1.2.3.4.5") == []
+
+
 def test_rule_counts_match_a_plain_count(spark, odd):
     def plain(text: str | None) -> tuple[int, ...]:
         text = text or ""

@@ -2,7 +2,7 @@
 
 Card numbers, phone numbers, dates, network addresses, bank accounts and social
 security numbers are recognised by form and then validated: check digits,
-calendar, number plans.  A valid value is a number below a known bound, and a
+calendar, ranges.  A valid value is a number below a known bound, and a
 keyed Feistel network permutes the numbers below that bound.  So the same value
 always gets the same pseudonym, in every document and in every notation, two
 values never share one, and the pseudonym is valid in its turn.  The mailbox
@@ -140,14 +140,11 @@ class Pseudonyms:
         body = digits[0] + str(self.permutation.apply(int(digits[1:-1]), 10**size, f"card{size}{digits[0]}")).zfill(size)
         return in_form(text, body + luhn_digit(body))
 
-    def phone(self, text: str) -> str | None:
+    def phone(self, text: str) -> str:
+        """Any digits will do: texts also give numbers that no number plan has assigned."""
         digits = re.sub(r"\D", "", text)
         country, local = digits[:-10], digits[-10:]
-        values = [(int(local[:3]), 200, 800), (int(local[3:6]), 200, 800), (int(local[6:]), 0, 10_000)]
-        if any(value < lowest for value, lowest, _ in values):
-            return None
-        area, exchange, line = self._mixed(values, "phone")
-        return in_form(text, f"{country}{area}{exchange}{line:04}")
+        return in_form(text, f"{country}{self.permutation.apply(int(local), 10**10, 'phone'):010}")
 
     def date(self, text: str) -> str | None:
         parts = [int(x) for x in re.split(r"\D", text)]
@@ -178,9 +175,9 @@ class Pseudonyms:
 
     def ip(self, text: str) -> str | None:
         parts = [int(x) for x in text.split(".")]
-        if max(parts) > 255 or not 1 <= parts[0] <= 223 or any(len(x) > 1 and x[0] == "0" for x in text.split(".")):
+        if max(parts) > 255 or any(len(x) > 1 and x[0] == "0" for x in text.split(".")):
             return None
-        return ".".join(map(str, self._mixed([(parts[0], 1, 223), *((x, 0, 256) for x in parts[1:])], "ip")))
+        return ".".join(map(str, self._mixed([(x, 0, 256) for x in parts], "ip")))
 
     def iban(self, text: str) -> str | None:
         bare = text.replace(" ", "")
