@@ -140,6 +140,23 @@ def test_phone_numbers_and_addresses_of_any_range_are_replaced():
     assert replaced("256.1.1.1 and 1.2.3.4.5") == []
 
 
+def test_numbers_of_other_countries_and_all_date_marks_are_replaced():
+    # The numbers are made up.
+    phones = ["+49 30 1234567", "+49 (0)30 / 123 45 67", "+33 1 23 45 67 89", "+34 612 345 678", "+4915112345678", "+351 21 123 4567", "+44-20-7946-0958"]
+    for phone in phones:
+        assert replaced(f"Tel. {phone}, ab 8") == [("phone", phone)]
+    assert replaced("+33 1 23 45 67 89 12") == [("phone", "+33 1 23 45 67 89")]
+    own = pseudonyms.Pseudonyms("key")
+    new = [own.replace(phone)[0] for phone in phones]
+    assert re.sub(r"\D", "", new[0][3:]) == re.sub(r"\D", "", new[1][6:]) and new[1].startswith("+49 (0)") and new[2].startswith("+33 ")
+    assert all(replaced(phone) == [("phone", phone)] for phone in new) and not set(new) & set(phones)
+    dates = ["2024-03-05", "2024/03/05", "2024.03.05", "05-03-2024", "05/03/2024", "05.03.2024", "2024/3/5"]
+    assert all(replaced(f"on {day}.") == [("date", day)] for day in dates)
+    parts = [re.split(r"\D", own.replace(day)[0]) for day in dates]
+    assert all(p == parts[0] for p in parts[1:3] + parts[6:]) and all(p[::-1] == parts[0] for p in parts[3:6])
+    assert replaced("+49 12 and 2024-03/05 and 2024/13/45") == []
+
+
 def test_rule_counts_match_a_plain_count(spark, odd):
     def plain(text: str | None) -> tuple[int, ...]:
         text = text or ""

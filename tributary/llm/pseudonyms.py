@@ -31,6 +31,13 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal
 
 _BEFORE, _AFTER = r"(?<![\w.])", r"(?!\w|[.-]\d)"
 _CHECKED_AFTER = r"(?!\w|\.\d)"
+#: Country codes other than 1, the zero that is only dialled within a country, and a digit with what may part it from the last.
+_COUNTRY = (
+    r"(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+    r"|2[1-689]\d|3[578]\d|42\d|5[09]\d|6[7-9]\d|8[035789]\d|9[679]\d)"
+)
+_TRUNK = r"(?:[\x20\xa0]?\(0\))?"
+_DIGIT = r"(?:\)?(?:\x20/\x20|[\x20\xa0\u202f./-])?\(?\d)"
 #: Characters of an account number, and the countries where it has so many.
 ACCOUNT_SIZES = {
     15: "NO", 16: "BE", 18: "DK|FI|FO|GL|NL", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|XK", 21: "CH|HR|LI|LV",
@@ -47,13 +54,15 @@ FORMS = [
     ("iban", rf"{_BEFORE}[A-Z]{{2}}\d{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?{_CHECKED_AFTER}"),
     (
         "date",
-        rf"{_BEFORE}(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{1,2}}(?P<mark>[./])\d{{1,2}}(?P=mark)\d{{4}})"
+        rf"{_BEFORE}(?:\d{{4}}(?P<mark>[./-])\d{{1,2}}(?P=mark)\d{{1,2}}|\d{{1,2}}(?P<sign>[./-])\d{{1,2}}(?P=sign)\d{{4}})"
         rf"(?:{_AFTER}|(?=-\d{{1,4}}[./-]\d{{1,2}}[./-]\d))",
     ),
     ("ssn", rf"{_BEFORE}\d{{3}}-\d{{2}}-\d{{4}}{_AFTER}"),
     ("ip", rf"{_BEFORE}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_AFTER}"),
     ("phone", rf"{_BEFORE}(?:1[\x20.-]?)?(?:\(\d{{3}}\)\x20?|\d{{3}}[\x20.-])\d{{3}}[\x20.-]\d{{4}}{_AFTER}"),
-    ("phone", r"\+1[\x20.-]?(?:\(\d{3}\)\x20?|\d{3}[\x20.-]?)\d{3}[\x20.-]?\d{4}(?!\d)"),
+    ("phone", rf"\+(?:1{_DIGIT}{{10}}|3[34]{_TRUNK}{_DIGIT}{{9}})(?!\d)"),
+    ("phone", rf"\+{_COUNTRY}{_TRUNK}{_DIGIT}{{7,12}}(?!\d|[.-]\d)"),
+    ("phone", rf"\+{_COUNTRY}{_TRUNK}{_DIGIT}{{7,12}}(?!\d)"),
     ("phone", r"\(\d{3}\)\x20?\d{3}[\x20.-]\d{4}(?!\d)"),
     ("card", rf"{_BEFORE}(?:\d{{13,19}}|\d{{4}}(?:[\x20-]\d{{4}}){{3}}|\d{{4}}[\x20-]\d{{6}}[\x20-]\d{{4,5}}){_CHECKED_AFTER}"),
     ("card", rf"{_BEFORE}\d{{4}}(?:(?:[\x20-]\d{{4}}){{2,3}}[\x20-]\d{{1,3}}|(?:[\x20-]\d{{3}}){{3}}){_CHECKED_AFTER}"),
@@ -66,6 +75,7 @@ FORMS = [
 ]
 PLACE = re.compile(f"{FORMS[0][1]}|(?=[+(0-9A-Z])(?:{'|'.join(form for _, form in FORMS[1:])})")
 FORMS = [(kind, re.compile(form)) for kind, form in FORMS]
+ABROAD = re.compile(rf"\+({_COUNTRY}){_TRUNK}")
 DIGIT = re.compile(r"[0-9]")
 
 
@@ -142,13 +152,17 @@ class Pseudonyms:
 
     def phone(self, text: str) -> str:
         """Any digits will do: texts also give numbers that no number plan has assigned."""
-        digits = re.sub(r"\D", "", text)
-        country, local = digits[:-10], digits[-10:]
-        return in_form(text, f"{country}{self.permutation.apply(int(local), 10**10, 'phone'):010}")
+        abroad = ABROAD.match(text)
+        head = abroad[0] if abroad else ""
+        digits = re.sub(r"\D", "", text[len(head) :])
+        size = len(digits) if abroad else 10
+        label = f"phone{abroad[1]}:{size}" if abroad else "phone"
+        local = self.permutation.apply(int(digits[-size:]), 10**size, label)
+        return head + in_form(text[len(head) :], f"{digits[:-size]}{local:0{size}}")
 
     def date(self, text: str) -> str | None:
         parts = [int(x) for x in re.split(r"\D", text)]
-        year_first = text[4:5] == "-"
+        year_first = text[:4].isdigit()
         year, month, day = parts if year_first else (parts[2], parts[1], parts[0])
         swapped = not year_first and month > 12
         if swapped:
@@ -160,10 +174,10 @@ class Pseudonyms:
         if not FIRST_DAY <= number <= LAST_DAY:
             return None
         moved = date.fromordinal(self._mixed([(number, FIRST_DAY, LAST_DAY - FIRST_DAY + 1)], "date")[0])
+        mark = re.search(r"\D", text)[0]
         if year_first:
-            return moved.isoformat()
+            return moved.isoformat().replace("-", mark)
         first, second = (moved.month, moved.day) if swapped else (moved.day, moved.month)
-        mark = re.search(r"\D", text)[0]
         return f"{first:02}{mark}{second:02}{mark}{moved.year}"
 
     def ssn(self, text: str) -> str | None:
