@@ -25,10 +25,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    classes = written(spark, near_copies.join_near_copies(docs), "copy-classes")
-    dropped = classes.filter("doc_id != class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Ids may be missing or repeated, even with another text, so a hash of id and text tells rows apart.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    joined = near_copies.join_near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    classes = written(spark, joined.groupBy(F.col("doc_id").alias("_row")).agg(F.min("class_id").alias("class_id")), "copy-classes")
+    ids = rows.groupBy("_row").agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_row"))["_row"]
+    kept = classes.join(ids, "_row").groupBy("class_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,3 +72,12 @@ def test_pipeline(spark, request, folder):
     folder = request.getfixturevalue(folder)
     found = corpus_pipeline.run(spark, folder)
     assert found.count() > 100 and found.filter("size(ids) != n_tokens").count() == 0
+
+
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(200))
+    rows = [(1, text("a")), (1, text("a")), (2, text("a") + " more"), (3, text("b")), (3, text("c")), (4, text("c"))]
+    rows += [(None, text("d")), (None, text("d")), (None, text("b")), (None, text("e") + " more"), (5, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([rows[0], rows[3], rows[4], rows[6], rows[10]])
