@@ -56,6 +56,13 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.search(frame.limit(0), F.lit(True)).collect() == []
 
 
+def test_links_count_once_when_a_block_is_empty(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 400)  # two blocks for each group of three
+    rows = [(3 * g + k, " ".join(f"g{g}w{i}" for i in range(200)) + " end" * k) for g in range(40) for k in range(3)]
+    found = near_copies.join_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 3, 2) for i, _ in rows}
+
+
 def test_mixture_shares_out_shortages(spark):
     rows = [(i, "w " * 10, *leaf) for i, leaf in enumerate([("a", "x", "p")] * 500 + [("a", "x", "q")] * 20 + [("a", "y", None)] * 200 + [("b", "x", "p")] * 500)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, domain string, lang string, source string")

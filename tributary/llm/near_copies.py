@@ -151,9 +151,10 @@ def _compare(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd.
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(x, dtype=np.uint64) for x in block["shingles"]]
         ids, copies, second = block["rep"].to_numpy(), block["copies"].to_numpy(), block["second"].to_numpy()
-        if second.any():
+        alone = block["cell"].iat[0] == block["cell_2"].iat[0] and block["block"].iat[0] == block["block_2"].iat[0]
+        if not alone:
             at = np.flatnonzero(~second), np.flatnonzero(second)
-            if not len(at[0]):
+            if not len(at[0]) or not len(at[1]):  # texts are dealt by hash, so a block may be empty
                 return pd.DataFrame({"rep": [], "links": [], "root": []})
             found = links([sets[i] for i in at[0]], [sets[i] for i in at[1]], threshold, bounds)
         else:
@@ -162,7 +163,7 @@ def _compare(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd.
             np.fill_diagonal(found, False)
         root, counted = ids.copy(), np.zeros(len(ids), dtype=np.int64)
         counted[at[0]] += found @ copies[at[1]]
-        if second.any():
+        if not alone:
             counted[at[1]] += found.T @ copies[at[0]]
         before = None
         while before is None or (before != root).any():
