@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import language, mixture, near_copies, pieces, pseudonyms
-from tributary.llm.texts import fold, read_table, written
+from tributary.llm.texts import read_table, written
 
 #: A text whose n-grams agree with no profile better than this is in none of the known languages.
 LEAST_LANGUAGE_SCORE = 0.25
@@ -18,7 +18,7 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those far from every language profile."""
-    profiles = language.learn_profiles(docs.filter(fold("doc_id", 4) != 2))
+    profiles = language.learn_profiles(docs)
     found = language.identify(docs, profiles, keep=tuple(docs.columns))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.filter(known).select(*docs.columns)

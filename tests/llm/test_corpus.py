@@ -81,6 +81,14 @@ def test_pipeline(spark, request, folder):
     assert found.count() > 100 and found.filter("size(ids) != n_tokens").count() == 0
 
 
+def test_every_document_teaches_its_language(spark, monkeypatch):
+    taught = []
+    learn = corpus_pipeline.language.learn_profiles
+    monkeypatch.setattr(corpus_pipeline.language, "learn_profiles", lambda docs: taught.append(docs.count()) or learn(docs))
+    docs = spark.createDataFrame([(i, "the cat sat on the mat", "en") for i in range(40)], "doc_id bigint, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 40 and taught == [40]
+
+
 def test_one_row_of_each_group_of_copies_is_kept(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(200))
     rows = [(1, text("a")), (1, text("a")), (2, text("a") + " more"), (3, text("b")), (3, text("c")), (4, text("c"))]
