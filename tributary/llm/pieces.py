@@ -30,8 +30,8 @@ from tributary.llm.texts import map_texts, read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words that a task remembers; more only costs time.
-REMEMBERED_WORDS = 500_000
+#: Words and pairs of pieces that a worker process remembers, about 170 MB; fewer only cost time.
+REMEMBERED_WORDS = 350_000
 REMEMBERED_LENGTH = 64
 LONGEST_PIECE = 64
 
@@ -66,7 +66,7 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.shorter = {piece: self._prefix(piece[:-1]) for piece in self.ids}
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.fits = lru_cache(REMEMBERED_WORDS)(self._fits)
         self.word = lru_cache(REMEMBERED_WORDS)(self._word)
 
     def join(self, pieces: list[str]) -> list[str]:
@@ -178,6 +178,12 @@ class PieceEncoder:
         return f"{' '.join(ids)} {self.end_id}", sum(counts) + 1, "".join(texts)[1:]
 
 
+@lru_cache(1)
+def encoder_of(model: bytes) -> PieceEncoder:
+    """The encoder that a worker process builds once and keeps, with the words it remembers, for its later tasks."""
+    return PieceEncoder(model)
+
+
 def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -200,7 +206,7 @@ def encode_documents(
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def digests() -> Callable[[str], tuple]:
-        encoder = PieceEncoder(model.value)
+        encoder = encoder_of(model.value)
 
         def of_text(text: str) -> tuple:
             ids, count, decoded = encoder.encode(text)
@@ -209,7 +215,7 @@ def encode_documents(
         return of_text
 
     def whole() -> Callable[[str], tuple]:
-        encoder = PieceEncoder(model.value)
+        encoder = encoder_of(model.value)
 
         def of_text(text: str) -> tuple:
             ids, count, decoded = encoder.encode(text)

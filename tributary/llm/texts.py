@@ -18,10 +18,14 @@ _SPARK_TYPES = {
     pa.bool_(): "boolean",
     pa.string(): "string",
     pa.binary(): "binary",
+    pa.list_(pa.int32()): "array<int>",
     pa.list_(pa.int64()): "array<bigint>",
     pa.list_(pa.string()): "array<string>",
 }
 
+#: Characters of text whose results a task gathers before it passes them on.
+PART_CHARS = 4_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -46,28 +50,42 @@ def written(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
 
 def map_texts(
     frame: DataFrame,
-    prepare: Callable[[], Callable[[str], Sequence[Any]]],
+    prepare: Callable[[], Callable[..., Sequence[Any]]],
     outputs: Sequence[tuple[str, pa.DataType]],
     keep: Iterable[str] = ("doc_id",),
     text: str = "text",
+    inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Columns ``keep`` and, for each row, what a function returns for its whole text.
 
     ``prepare`` runs once per task and returns that function; it gets "" for a
-    missing text.  ``outputs`` names the returned values and their Arrow types.
+    missing text, followed by the values of the columns ``inputs``.  ``outputs`` names the
+    returned values and their Arrow types.  Results leave a task whenever the texts behind
+    them reach ``PART_CHARS``, so a task never holds the results of many long texts.
     """
-    keep = list(keep)
+    keep, first = list(keep), len(list(keep))
     types = {field.name: field.dataType.simpleString() for field in frame.schema}
     schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [f"`{n}` {_SPARK_TYPES[t]}" for n, t in outputs])
+    names = keep + [name for name, _ in outputs]
+
+    def part(batch: pa.RecordBatch, start: int, values: list[Sequence[Any]]) -> pa.RecordBatch:
+        arrays = [batch.column(i).slice(start, len(values)) for i in range(first)]
+        arrays += [pa.array(column, kind) for column, (_, kind) in zip(zip(*values), outputs)]
+        return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = prepare()
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            values = list(zip(*(of_text(value.as_py() or "") for value in batch.column(len(keep)))))
-            arrays = [batch.column(i) for i in range(len(keep))]
-            arrays += [pa.array(column, kind) for column, (_, kind) in zip(values, outputs)]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + [name for name, _ in outputs])
-
-    return frame.select(*keep, F.col(text).alias("_text")).mapInArrow(run, schema)
+            start, chars, values = 0, 0, []
+            for row in range(batch.num_rows):
+                own = batch.column(first)[row].as_py() or ""
+                values.append(of_text(own, *(batch.column(i)[row].as_py() for i in range(first + 1, batch.num_columns))))
+                chars += len(own)
+                if chars >= PART_CHARS:
+                    yield part(batch, start, values)
+                    start, chars, values = row + 1, 0, []
+            if values:
+                yield part(batch, start, values)
+
+    others = [F.col(c).alias(f"_input_{i}") for i, c in enumerate(inputs)]
+    return frame.select(*keep, F.col(text).alias("_text"), *others).mapInArrow(run, schema)
