@@ -196,7 +196,7 @@ def search(index: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
     documents, terms = (value or 0 for value in totals)
     words = spark.createDataFrame([(bytearray(word),) for word in set().union(*asked.values())], "word binary")
     holders = index.select(F.explode(F.arrays_zip("words", "holders")).alias("x")).select("x.*").withColumnRenamed("words", "word")
-    holders = {bytes(r["word"]): r["n"] for r in holders.join(words, "word").groupBy("word").agg(F.sum("holders").alias("n")).collect()}
+    holders = {bytes(r["word"]): r["n"] for r in holders.join(F.broadcast(words), "word").groupBy("word").agg(F.sum("holders").alias("n")).collect()}
     weight = {word: int(1000 * log((2 * documents + 2) / (2 * n + 1))) for word, n in holders.items()}
     known = {i: {t: n * weight[t] for t, n in query.items() if t in weight} for i, query in asked.items()}
     known = {i: query for i, query in known.items() if query}
