@@ -169,6 +169,19 @@ TIERS = (
 )
 
 
+def source_tables(spec) -> list[tuple[str, str]]:
+    """(table, column) of every column that an object's configuration names."""
+    if isinstance(spec, HubSpec):
+        return [(table, column) for table, column, _ in spec.sources]
+    if isinstance(spec, LinkSpec):
+        return [(spec.table, column) for column in (spec.order_column, *(c for c, _ in spec.roles))]
+    if isinstance(spec, DependentLinkSpec):
+        return [(spec.table, spec.parent_column), (spec.table, spec.sequence_column)]
+    if isinstance(spec, SatelliteSpec):
+        return [(spec.table, column) for column in (spec.key_column, spec.sequence_column) if column]
+    return [(table, column) for table, rule in spec.rules for column in (rule.id_column, rule.value_column)]
+
+
 def stage_object(spec, bronze: Callable[[str], DataFrame]) -> Staged:
     """Stage one configured object from Bronze frames looked up by table name."""
     if isinstance(spec, HubSpec):

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.paths import file_name, path_date, path_entity, path_system
 
+# Number of the ingestion batch that brought a row; Bronze tables are partitioned by it and the source date.
+BATCH = "_ingest_batch"
+
 # The nine technical columns of a Bronze table, in table order.
 TECHNICAL_COLUMNS = (
     "_rescued_data",
@@ -71,7 +74,7 @@ def ensure_schema(spark: SparkSession, table_name: str, location: str | None = N
 
 def source_columns(df: DataFrame) -> list[str]:
     """Columns that came from the source, without lineage or technical ones."""
-    skip = set(TECHNICAL_COLUMNS) | {LANDING_FILE, LANDED_AT}
+    skip = set(TECHNICAL_COLUMNS) | {BATCH, LANDING_FILE, LANDED_AT}
     return [c for c in df.columns if c not in skip]
 
 
