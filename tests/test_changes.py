@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same
 from tributary.operators import changes as ops
 from tributary.operators.sequence import assign_sequence
+from tributary.operators.changes import first_drop
 from tributary.plans import change_jobs, change_sql
+from tributary.plans.daily_jobs import SYSTEMS, dataset_folder
+from tributary.sources.landing import read_table
+from tributary.sources.storage import run_folder
 
 CASES = [
     ("change_event_dedup", change_sql.CHANGE_EVENT_DEDUP_SQL),
@@ -59,3 +63,17 @@ def test_sequence_is_gap_free_across_partitions(spark):
     numbered = assign_sequence(df, [F.col("k")]).collect()
     assert sorted(r.seq for r in numbered) == list(range(1, 5001))
     assert all(r.seq == r.k + 1 for r in numbered)
+
+
+def test_purchases_and_arrivals_are_written(spark, small):
+    root = run_folder(spark, "written")
+    added = change_jobs.accumulate_orders(spark, small, root).agg(F.sum("new_orders").alias("n"), F.sum("new_amount").alias("amount")).first()
+    orders, payments = (spark.read.parquet(dataset_folder(root, "erp", entity)) for entity in ("orders", "payments"))
+    assert orders.count() == payments.count() == added["n"] > 0
+    assert payments.agg(F.sum("payment_value")).first()[0] == added["amount"]
+    arrived = change_jobs.onboard_customers(spark, small, root)
+    for system in SYSTEMS:
+        state = spark.read.parquet(f"{root}/state/{system.name}")
+        first = first_drop(read_table(spark, small, system.table), system.key).count()
+        assert state.count() == first + arrived.count()
+        assert state.join(arrived, system.key, "left_semi").count() == arrived.count() > 0

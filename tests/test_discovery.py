@@ -12,10 +12,11 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_connection
 from tributary.operators import review
 from tributary.operators.discovery import DiscoveryParams, discover
 from tributary.plans import discovery_jobs, discovery_sql
+from tributary.plans.sql_parts import SOURCE_DATE
 from tributary.sources.landing import LANDING_TABLES
 
 HINTS = ("_id", "_code", "_number", "cpf", "cnpj", "email", "sku")
@@ -100,7 +101,7 @@ def test_reason_and_classes(spark, small):
 
 
 def test_parameters_are_validated(spark):
-    for bad in (DiscoveryParams(max_columns=4), DiscoveryParams(threshold=0), DiscoveryParams(rsd=0.5)):
+    for bad in (DiscoveryParams(max_columns=4), DiscoveryParams(threshold=0)):
         with pytest.raises(ValueError):
             discover(spark, [], bad)
 
@@ -196,3 +197,43 @@ def test_three_column_keys_match_brute_force(spark, small):
             (r.rank, r.columns, round(r.score, 9), r.stability_ratio, r.snapshot_count) for r in got if r.table_name == table
         )
         assert mine == brute_force(small, table, max_columns=3), table
+
+
+def test_review_run_judges_the_keys_that_discovery_finds(spark, small):
+    """Report, rule review and the whole run follow from one search."""
+    found = discovery_jobs.business_key_discovery(spark, small).collect()
+    report = discovery_jobs.candidate_report(spark, small).collect()
+    want = sorted((r.table_name, r.rank, r.columns, r.score, r.reason) for r in found if r.classification == "REVIEW")
+    assert [(r.table_name, r.rank, r.columns, r.score, r.reason) for r in report] == want
+
+    named = ("_id", "_code", "_number", "cpf", "cnpj", "email", "sku")
+    chosen = {}
+    for r in sorted(found, key=lambda r: -r.rank):
+        if r.classification != "WEAK" and all(any(hint in c.lower() for hint in named) for c in r.columns):
+            chosen[r.table_name] = r
+    reviews = {r.table_name: r for r in discovery_jobs.review_scoring(spark, small).collect()}
+    run = {r.table_name: r for r in discovery_jobs.key_review_run(spark, small).collect()}
+    assert set(reviews) == set(run) == set(LANDING_TABLES)
+    for table in LANDING_TABLES:
+        best, review_, recommended = chosen.get(table), reviews[table], run[table]
+        columns = best.columns if best else []
+        confidence = {"STRONG": "HIGH", "REVIEW": "MEDIUM"}[best.classification] if best else "LOW"
+        warnings = ["only one snapshot"] if best and best.snapshot_count <= 1 else []
+        decision = "USE_AS_BUSINESS_KEY" if best else "NO_RELIABLE_KEY"
+        assert (review_.recommended_columns, review_.decision, review_.confidence, review_.warnings) == (columns, decision, confidence, warnings)
+        assert (recommended.recommended_bk, recommended.ai_decision, recommended.confidence, recommended.warnings) == (columns, decision, confidence, warnings)
+        assert recommended.status == ("AI_RECOMMENDED" if best else "NEEDS_REVIEW") and recommended.ai_error is None
+
+
+def test_configured_keys_are_scored(spark, small):
+    scores = {r.table_name: r for r in discovery_jobs.key_scoring(spark, small).collect()}
+    assert set(scores) == set(LANDING_TABLES)
+    tables = duck_connection(small)
+    for table, keys in discovery_jobs.CONFIGURED_KEYS.items():
+        row, columns = scores[table], ", ".join(keys)
+        latest = f"(SELECT * FROM {table} WHERE {SOURCE_DATE} = (SELECT max({SOURCE_DATE}) FROM {table}))"
+        nulls = " OR ".join(f"{key} IS NULL" for key in keys)
+        counts = tables.sql(
+            f"SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT {columns} FROM {latest})), count_if({nulls}) FROM {latest}"
+        ).fetchall()[0]
+        assert (row.total_rows, row.distinct_values, row.null_rows) == counts and row.columns == sorted(keys), table

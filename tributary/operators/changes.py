@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import norm
@@ -88,7 +88,7 @@ def events_for(events: DataFrame, state: DataFrame, key: str, system: str, types
     return events_of(events, system, types).join(known, "customer_id", "left_semi")
 
 
-def _latest(condition: Column, *values: str) -> Column:
+def latest_event(condition: Column, *values: str) -> Column:
     """The latest event by (event_time, event_id) among those meeting ``condition``."""
     return F.max(
         F.when(condition, F.struct(*[F.col(c) for c in EVENT_ORDER], *[F.col(v).alias(v) for v in values]))
@@ -100,9 +100,9 @@ def apply_contact_changes(state: DataFrame, events: DataFrame, key: str = "crm_c
     used = events_of(events, "crm", ("phone_change", "email_change", "address_change"))
     t = F.col("event_type")
     changes = used.groupBy("customer_id").agg(
-        _latest((t == "phone_change") & F.col("phone").isNotNull(), "phone").alias("_phone"),
-        _latest((t == "email_change") & F.col("email").isNotNull(), "email").alias("_email"),
-        _latest((t == "address_change") & F.col("street").isNotNull(), "street", "city", "state").alias("_addr"),
+        latest_event((t == "phone_change") & F.col("phone").isNotNull(), "phone").alias("_phone"),
+        latest_event((t == "email_change") & F.col("email").isNotNull(), "email").alias("_email"),
+        latest_event((t == "address_change") & F.col("street").isNotNull(), "street", "city", "state").alias("_addr"),
         F.count(F.lit(1)).alias("applied_events"),
     )
     joined = state.join(changes, state[key] == changes["customer_id"], "left")
@@ -123,8 +123,8 @@ def apply_logins(state: DataFrame, events: DataFrame, key: str = "ecommerce_cust
     used = events_of(events, "ecommerce", ("login",))
     logins = used.groupBy("customer_id").agg(
         F.max("event_time").alias("_last"),
-        _latest(F.col("browser").isNotNull(), "browser").alias("_browser"),
-        _latest(F.col("device").isNotNull(), "device").alias("_device"),
+        latest_event(F.col("browser").isNotNull(), "browser").alias("_browser"),
+        latest_event(F.col("device").isNotNull(), "device").alias("_device"),
         F.count(F.lit(1)).alias("logins"),
     )
     joined = state.join(logins, state[key] == logins["customer_id"], "left")
@@ -137,9 +137,13 @@ def apply_logins(state: DataFrame, events: DataFrame, key: str = "ecommerce_cust
     )
 
 
-def purchase_orders(purchases: DataFrame) -> DataFrame:
+ORDER_COLUMNS = ("order_id", "erp_customer_id", "order_status", "order_purchase_timestamp")
+
+
+def purchase_orders(purchases: DataFrame, *keep: str) -> DataFrame:
     """One delivered order row per purchase event, dated at the event time."""
     return purchases.select(
+        *keep,
         F.col("order_id"),
         F.col("customer_id").alias("erp_customer_id"),
         F.lit("delivered").alias("order_status"),
@@ -147,13 +151,21 @@ def purchase_orders(purchases: DataFrame) -> DataFrame:
     )
 
 
-def purchase_payments(purchases: DataFrame) -> DataFrame:
+def with_payment_id(orders: DataFrame, *order: str) -> DataFrame:
+    """Add the id of the payment that belongs to each order row.
+
+    It follows from the row itself, and a number among equal rows, so payments find their orders
+    even where purchases share an order id or have none.  ``order`` numbers equal rows that differ in other columns.
+    """
+    number = F.row_number().over(Window.partitionBy(*ORDER_COLUMNS).orderBy(*order or [F.lit(1)]))
+    facts = F.struct("order_id", "erp_customer_id", F.unix_micros("order_purchase_timestamp").alias("at"), F.col("_number"))
+    return orders.withColumn("_number", number).withColumn("payment_id", F.sha2(F.to_json(facts), 256)).drop("_number")
+
+
+def purchase_payments(purchases: DataFrame, *keep: str) -> DataFrame:
     """One payment row per purchase event, for the event's amount."""
-    return purchases.select(
-        F.col("order_id"),
-        F.col("amount").cast(MONEY).alias("payment_value"),
-        F.col("event_id").cast("string").alias("payment_id"),
-    )
+    orders = with_payment_id(purchase_orders(purchases, *keep, "event_id", "amount"), "event_id")
+    return orders.select(*keep, "payment_id", "order_id", F.col("amount").cast(MONEY).alias("payment_value"))
 
 
 def accumulate_orders(state: DataFrame, events: DataFrame, key: str = "erp_customer_id") -> DataFrame:

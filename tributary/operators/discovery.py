@@ -6,8 +6,8 @@ by Spark:
 1. Exact profile of every eligible single column of the analysed snapshot,
    all columns of all tables in one job (values are grouped per column with
    map-side combining, so low-cardinality columns shrink before the shuffle).
-2. Composite candidates are built from the most promising columns and
-   screened with HLL sketches, which need no shuffle of values.
+2. Composite candidates are built from the most promising columns; exact
+   bounds from their parts settle many of them without a count.
 3. Survivors are counted exactly; superkeys of perfect keys are dropped and
    the best candidates per table are kept.
 4. Snapshot stability is measured for those finalists only, over all dated
@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 
 from tributary.functions.paths import path_date
 from tributary.operators.profiling import (
-    approx_counts_of,
     eligible_columns,
     exact_counts_of,
     exact_key_counts,
@@ -92,7 +91,6 @@ class DiscoveryParams:
     limit: int | None = None
     combination_limit: int | None = None
     batch_size: int = 50
-    rsd: float = 0.01
     latest_only: bool = True
 
     def validate(self) -> None:
@@ -100,18 +98,11 @@ class DiscoveryParams:
             raise ValueError("max_columns must be between 1 and 3")
         if not 0 < self.threshold <= 1:
             raise ValueError("threshold must be in (0, 1]")
-        if not 0 < self.rsd <= 0.1:
-            raise ValueError("rsd must be in (0, 0.1]")
         if self.combination_limit is not None and self.combination_limit < 2:
             raise ValueError("combination_limit must be at least 2")
         if (self.limit is not None and self.limit < 1) or self.batch_size < 1:
             raise ValueError("limit and batch_size must be at least 1")
 
-    @property
-    def screen(self) -> float:
-        """Estimated ratio below which a composite is not counted exactly."""
-        return self.threshold - max(0.02, 3 * self.rsd)
-
 
 def is_preferred(column: str) -> bool:
     name = column.lower()
@@ -198,7 +189,7 @@ def _batches(keys: list[tuple[str, ...]], size: int) -> list[list[tuple[str, ...
 
 
 def _collect_counts(
-    plans: Sequence[tuple[TablePlan, list[tuple[str, ...]]]], batch_size: int, approximate: bool, rsd: float,
+    plans: Sequence[tuple[TablePlan, list[tuple[str, ...]]]], batch_size: int,
     group: Sequence[str] = (), full: bool = False,
 ) -> dict[tuple[str, tuple[str, ...]], list]:
     """Counts for many keys of many tables in one job.
@@ -219,10 +210,7 @@ def _collect_counts(
         return {}
     stacked = reduce(lambda x, y: x.unionByName(y), parts)
     keys_of = ["t", "b", *group, "key_index"]
-    if approximate:
-        counts = approx_counts_of(stacked, keys_of, rsd).withColumnRenamed("distinct_estimate", "distinct")
-    else:
-        counts = exact_counts_of(stacked, keys_of).withColumnRenamed("distinct_values", "distinct")
+    counts = exact_counts_of(stacked, keys_of).withColumnRenamed("distinct_values", "distinct")
     found: dict[tuple[str, tuple[str, ...]], list] = {}
     for r in counts.select(*keys_of, F.col("total_rows").alias("rows"), "distinct", F.col("null_rows").alias("nulls")).collect():
         found.setdefault((r.t, lookup[(r.t, r.b, r.key_index)]), []).append(r)
@@ -245,7 +233,7 @@ def prepare(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], latest
 def stability(plans_keys, threshold: float, batch_size: int) -> dict[tuple[str, tuple[str, ...]], tuple[int, float | None]]:
     """Share of dated snapshots in which each key is NULL-free and unique enough."""
     dated = [(TablePlan(p.name, p.frame.filter(F.col("_source_date").isNotNull()), p.columns), keys) for p, keys in plans_keys]
-    counts = _collect_counts(dated, batch_size, False, 0.01, group=["_source_date"], full=True)
+    counts = _collect_counts(dated, batch_size, group=["_source_date"], full=True)
     result = {}
     for p, keys in plans_keys:
         for k in keys:
@@ -270,7 +258,7 @@ def discover(
     analysis_id = analysis_id or uuid.uuid4().hex
     plans = prepare(spark, tables, params.latest_only, snapshot)
     single_keys = [(p, [(c,) for c in p.columns]) for p in plans if p.columns]
-    singles = _collect_counts(single_keys, params.batch_size, False, params.rsd)
+    singles = _collect_counts(single_keys, params.batch_size)
     finalists: list[tuple[TablePlan, list[KeyStats]]] = []
     composite_plans = []
     for p in plans:
@@ -305,7 +293,7 @@ def discover(
                     continue
                 combos.append(tuple(combo))
         composite_plans.append((p, combos))
-    composites = _collect_counts([(p, ks) for p, ks in composite_plans if ks], params.batch_size, False, params.rsd)
+    composites = _collect_counts([(p, ks) for p, ks in composite_plans if ks], params.batch_size)
     for p in plans:
         if not p.singles:
             continue
@@ -346,7 +334,7 @@ def score_keys(
     """Score and classify one configured key per table."""
     plans = prepare(spark, tables, latest_only=True)
     wanted = [(p, [tuple(sorted(keys[p.name]))]) for p in plans if p.name in keys]
-    counts = _collect_counts(wanted, batch_size, False, 0.01)
+    counts = _collect_counts(wanted, batch_size)
     measured = stability(wanted, threshold, batch_size)
     rows = []
     for p, [k] in wanted:

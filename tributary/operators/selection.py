@@ -45,3 +45,15 @@ def pick_one(
         F.min_by(F.struct(*[F.col(c) for c in rest]), ordering).alias("_row")
     )
     return picked.select(*names, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, keys: Sequence[str], hot_share: int = 1_000) -> DataFrame:
+    """Join rows with the one row of facts about their key, even if one key holds most rows.
+
+    ``facts`` must say in ``rows`` how many rows have a key.  Keys with more than one in ``hot_share`` of all
+    rows number fewer than that, so their facts are sent to where the rows are; other keys are shuffled.
+    """
+    total = facts.agg(F.sum("rows")).scalar()
+    hot = F.broadcast(facts.filter(F.col("rows") * hot_share > total).drop("rows"))
+    others = facts.filter(F.col("rows") * hot_share <= total).drop("rows")
+    return rows.join(hot, list(keys)).unionByName(rows.join(hot, list(keys), "left_anti").join(others, list(keys)))

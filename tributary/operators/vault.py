@@ -278,28 +278,10 @@ class MatchRule:
     value: Callable[[Column], Column] = norm
 
 
-def stage_same_as(
-    name: str,
-    evidence: Sequence[tuple[DataFrame, MatchRule]],
-    fallback_source: str | None = None,
-    hot_value_rows: int = 10_000,
-) -> Staged:
-    """Pair identities of different contexts that share a value under a rule.
-
-    Evidence is deduplicated to one row per (rule, value, identity) with its
-    earliest load time, then joined to itself on (rule, value).  Each pair is
-    stored once with ``left < right``; per (left, right, rule) the value
-    with the earliest pair time (the later side's load time), then the
-    smallest value, is kept.  Identities are never merged.
-
-    A value shared by more than ``hot_value_rows`` identities is split into
-    salt buckets: its left rows take one bucket each and its right rows are
-    repeated once per bucket, so its pairs are produced by many tasks instead
-    of one.  Every pair still appears exactly once.  The table of hot values
-    has at most (evidence rows / ``hot_value_rows``) entries; it is not
-    forced into a broadcast, so adaptive execution broadcasts it only when
-    it is small at run time and shuffles otherwise.
-    """
+def match_evidence(
+    name: str, evidence: Sequence[tuple[DataFrame, MatchRule]], fallback_source: str | None = None
+) -> tuple[DataFrame, Observation]:
+    """One row per (rule, value, identity) with its earliest load time, and the counter of rejected rows."""
     parts = []
     for df, rule in evidence:
         if rule.id_column not in df.columns or rule.value_column not in df.columns:
@@ -326,6 +308,32 @@ def stage_same_as(
         .groupBy("rule", "value", "hk", "ctx")
         .agg(_earliest(F.col("_t"), F.col("_s")).alias("first"))
     )
+    return ev, observation
+
+
+def stage_same_as(
+    name: str,
+    evidence: Sequence[tuple[DataFrame, MatchRule]],
+    fallback_source: str | None = None,
+    hot_value_rows: int = 10_000,
+) -> Staged:
+    """Pair identities of different contexts that share a value under a rule.
+
+    Evidence is deduplicated to one row per (rule, value, identity) with its
+    earliest load time, then joined to itself on (rule, value).  Each pair is
+    stored once with ``left < right``; per (left, right, rule) the value
+    with the earliest pair time (the later side's load time), then the
+    smallest value, is kept.  Identities are never merged.
+
+    A value shared by more than ``hot_value_rows`` identities is split into
+    salt buckets: its left rows take one bucket each and its right rows are
+    repeated once per bucket, so its pairs are produced by many tasks instead
+    of one.  Every pair still appears exactly once.  The table of hot values
+    has at most (evidence rows / ``hot_value_rows``) entries; it is not
+    forced into a broadcast, so adaptive execution broadcasts it only when
+    it is small at run time and shuffles otherwise.
+    """
+    ev, observation = match_evidence(name, evidence, fallback_source)
     hot = (
         ev.groupBy("rule", "value")
         .agg(F.count(F.lit(1)).alias("_n"))

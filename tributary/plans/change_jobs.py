@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tributary.functions.keys import is_blank, norm
 from tributary.functions.paths import path_date
+from tributary.functions.times import utc_date
 from tributary.operators import changes as ops
+from tributary.plans.daily_jobs import DAY, arrival_rows, publish_orders
+from tributary.plans.daily_jobs import SYSTEMS as STATES
 from tributary.sources.landing import read_table
+from tributary.sources.storage import run_folder
+
+SIGNUP_COLUMNS = ("first_name", "middle_name", "last_name", "email", "phone", "city")
 
 # (system of the change feed, customer table, id column, id prefix)
 SYSTEMS = (
@@ -46,14 +52,22 @@ def apply_logins(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.apply_logins(state, events)
 
 
-def accumulate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def _purchases(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """ERP totals before the purchases, and the purchase events."""
     state = _state(spark, base_dir, "erp_customers", "erp_customer_id", ("total_orders", "total_spent", "last_purchase"))
-    events = _events(spark, base_dir, "erp", ("purchase",), ("order_id", "amount"))
+    return state, _events(spark, base_dir, "erp", ("purchase",), ("order_id", "amount"))
+
+
+def accumulate_orders(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """New totals of every ERP customer; the order and payment rows go to the folders of their day below ``root``."""
+    state, events = _purchases(spark, base_dir)
+    bought = ops.events_for(events, state, "erp_customer_id", "erp", ("purchase",))
+    publish_orders(bought.withColumn(DAY, utc_date("event_time")), root or run_folder(spark, "orders"))
     return ops.accumulate_orders(state, events)
 
 
 def recompute_changed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.recompute_changed(accumulate_orders(spark, base_dir))
+    return ops.recompute_changed(ops.accumulate_orders(*_purchases(spark, base_dir)))
 
 
 def redeem_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,22 +80,25 @@ def redeem_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def changed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     states = [(system, _state(spark, base_dir, table, key), key) for system, table, key, _ in SYSTEMS]
-    return ops.changed_rows(states, _events(spark, base_dir))
+    return ops.changed_rows(states, _events(spark, base_dir, payload=()))
 
 
 def sequential_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap-free CRM ids for arriving customers, continuing the existing sequence."""
-    arrived = ops.arrivals(_events(spark, base_dir))
+    arrived = ops.arrivals(_events(spark, base_dir, payload=()))
     return ops.sequential_ids(arrived, read_table(spark, base_dir, "crm_customers"), "crm_customer_id", "CRM")
 
 
-def onboard_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New ids and default records in all four systems for each arriving customer."""
-    arrived = ops.arrivals(_events(spark, base_dir))
-    systems = [
-        (prefix, read_table(spark, base_dir, table), key, key) for _, table, key, prefix in SYSTEMS
-    ]
-    return ops.onboard(arrived, systems)
+def onboard_customers(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """New ids for each arriving customer, whose default record joins the state of all four systems below ``root``."""
+    root = root or run_folder(spark, "onboarding")
+    arrived = ops.arrivals(_events(spark, base_dir, payload=SIGNUP_COLUMNS))
+    ops.onboard(arrived, [(s.prefix, read_table(spark, base_dir, s.table), s.key, s.key) for s in STATES]).write.parquet(f"{root}/arrivals")
+    onboarded = spark.read.parquet(f"{root}/arrivals")
+    for system in STATES:
+        state = ops.first_drop(read_table(spark, base_dir, system.table), system.key)
+        ops.append_rows(state, arrival_rows(system, onboarded)).select(*state.columns).write.parquet(f"{root}/state/{system.name}")
+    return onboarded
 
 
 def remap_key(spark: SparkSession, base_dir: str) -> DataFrame:
