@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import norm
-from tributary.operators.changes import _latest, dedupe_events
+from tributary.operators.changes import dedupe_events, latest_event
 from tributary.sources.sinks import read_if_exists
 
 CONTACT_TYPES = ("phone_change", "email_change", "address_change")
@@ -34,9 +34,9 @@ def contact_aggregates(events: DataFrame) -> DataFrame:
     """Per customer: the latest phone, e-mail and address events and the count of events."""
     t = F.col("event_type")
     return events.groupBy("customer_id").agg(
-        _latest((t == "phone_change") & F.col("phone").isNotNull(), "phone").alias("_phone"),
-        _latest((t == "email_change") & F.col("email").isNotNull(), "email").alias("_email"),
-        _latest((t == "address_change") & F.col("street").isNotNull(), "street", "city", "state").alias("_addr"),
+        latest_event((t == "phone_change") & F.col("phone").isNotNull(), "phone").alias("_phone"),
+        latest_event((t == "email_change") & F.col("email").isNotNull(), "email").alias("_email"),
+        latest_event((t == "address_change") & F.col("street").isNotNull(), "street", "city", "state").alias("_addr"),
         F.count(F.lit(1)).alias("applied_events"),
     )
 
