@@ -29,7 +29,7 @@ from tributary.llm.texts import read_table, written
 #: Makes each ASCII character a space, a digit or a small letter; other characters stay, so all their bytes are parts of terms.
 _TERM_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 #: A block is full with so many documents or bytes of terms; both only bound a task's memory.
-BLOCK_DOCUMENTS, BLOCK_BYTES = 1_024, 4_000_000
+BLOCK_DOCUMENTS, BLOCK_BYTES = 256, 1_000_000
 #: Slices for each key of a document, and bits that a key sets. About 3 in 100 absent terms seem present.
 SLICES_PER_KEY, KEY_BITS = 8, 3
 #: Numbers of occurrences from which on a term has a further key.
@@ -46,9 +46,12 @@ def terms_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_TERM_BYTES).split()
 
 
-def key_slices(words: Sequence[bytes], levels: np.ndarray, slices: int) -> np.ndarray:
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+
+
+def key_slices(hashes: np.ndarray, levels: np.ndarray, slices: int) -> np.ndarray:
     """Slices in which the key of each term and level sets a bit, ``KEY_BITS`` in a row; ``slices`` is a power of two."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     hashes = (hashes + levels.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(31)
     steps = (hashes >> np.uint64(32) | np.uint64(1))[:, None] * np.arange(KEY_BITS, dtype=np.uint64)
@@ -70,7 +73,7 @@ class Block:
         self.ids.append(doc_id)
         self.lengths.append(len(terms))
         self.terms.append(b" ".join(terms))
-        self.places.append(np.unique(key_slices(words, levels, self.slices)))
+        self.places.append(np.unique(key_slices(word_hashes(words), levels, self.slices)).astype(np.uint32))
         self.holders.update(words[: int(np.count_nonzero(levels == 0))])
         self.size += len(self.terms[-1])
 
@@ -127,6 +130,7 @@ class Scorer:
     def __init__(self, queries: Mapping[int, Mapping[bytes, int]], documents: int, terms: int):
         self.documents, self.terms, self.queries = documents, terms, queries
         self.words = sorted({word for query in queries.values() for word in query})
+        self.hashes = word_hashes(self.words)
         place = {word: i for i, word in enumerate(self.words)}
         self.used = {q: np.array([place[w] for w in query]) for q, query in queries.items()}
         self.weights = {q: np.array(list(query.values()), dtype=np.int64) for q, query in queries.items()}
@@ -149,7 +153,7 @@ class Scorer:
         damping, last = self.damping(lengths), np.zeros(len(lengths), dtype=np.int64)
         bound = np.zeros((len(self.words), len(lengths)), dtype=np.int64)
         for level, most in enumerate([*(n - 1 for n in OCCURRENCES[1:]), None]):
-            places = key_slices(self.words, np.full(len(self.words), level), len(slices))
+            places = key_slices(self.hashes, np.array([level]), len(slices))
             present = np.unpackbits(np.bitwise_and.reduce(rows[places], axis=1), axis=1, count=len(lengths))
             reached = self.effect(lengths if most is None else np.minimum(lengths, most), damping)
             bound += present * np.maximum(reached - last, 0)
