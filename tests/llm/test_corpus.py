@@ -74,6 +74,53 @@ def test_mixture_shares_out_shortages(spark):
     assert mixture.mix(frame.limit(0)).collect() == []
 
 
+def test_mixture_leaves_out_weight_zero_and_empty_texts(spark):
+    rows = [(i, "w " * 10, "barred", 1) for i in range(600)] + [(1000 + i, " w" * 10, "free", 1) for i in range(400)]
+    rows += [(5000 + i, text, "free", 1) for i, text in enumerate([None, "", "  \n"] * 20)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, epoch int").withColumn("n_tokens", F.lit("x"))
+    drawn = mixture.mix(frame, ["source"], {"source": {"barred": 0}}, budget_share=0.5, max_epochs=2)
+    assert drawn.columns == ["doc_id", "text", "source", "n_tokens", "epoch"]
+    found = Counter((r.source, r.n_tokens) for r in drawn.collect())
+    assert found == {("free", 10): 500}  # half of 10,000 tokens
+
+
+def test_mixture_draws_the_start_of_the_seeded_order(spark, small):
+    """Whole epochs, then the longest start of each source in its order that fits the budget."""
+    documents = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text", "source")
+    found = Counter(r.doc_id for r in mixture.mix(documents, ["source"], {}, budget_share=0.6, max_epochs=1).collect())
+    place = F.call_function("shiftrightunsigned", F.xxhash64(F.lit(mixture.SEED), "doc_id"), F.lit(11))
+    sources = defaultdict(list)
+    for r in documents.select("doc_id", "source", "text", place.alias("place")).collect():
+        sources[r.source].append((r.place, r.doc_id, len((r.text or "").split())))
+    total = sum(n for rows in sources.values() for *_, n in rows)
+    size = {source: sum(n for *_, n in rows) for source, rows in sources.items()}
+    budget, left, open_ = {}, 0.6 * total, sorted(size, key=size.get)
+    while open_:
+        source = open_.pop(0)
+        budget[source] = min(size[source], left / (len(open_) + 1))
+        left -= budget[source]
+    want = Counter()
+    for source, rows in sources.items():
+        used = 0
+        for _, doc_id, n in sorted(rows):
+            if (used := used + n) > budget[source] + 1e-6:
+                break
+            want[doc_id] += n > 0
+    assert found == +want
+
+
+def test_stages_keep_columns_whose_names_they_use(spark):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, lang_pred int, replaced string, domain string, epoch string, n_tokens string"
+    rows = [(i, f"the cat sat on the mat {i} and mailed ann{i}@mail.example", "en", "web", 40, "a", 7, "b", "c", "d", "e") for i in range(40)]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert {tuple(r[5:]) for r in kept.collect()} == {tuple(rows[0][5:])}
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), "").collect() == [], name
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_pipeline(spark, request, folder):
     folder = request.getfixturevalue(folder)

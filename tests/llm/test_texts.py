@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 import sentencepiece
 
 from tributary.llm import language, pieces, pseudonyms, quality, rules, secrets, toxicity
@@ -157,6 +158,46 @@ def test_numbers_of_other_countries_and_all_date_marks_are_replaced():
     assert replaced("+49 12 and 2024-03/05 and 2024/13/45") == []
 
 
+def test_keys_are_found_inside_other_files():
+    # The key is made up for the test; the numbers in it form no real key.
+    key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([i + 1]) * 40) for i in range(8)))
+    lines = base64.encodebytes(key).decode().strip().split("\n")
+    for before, between, after in (
+        ('{"key": "-----BEGIN RSA PRIVATE KEY-----\\n', "\\n", '\\n-----END RSA PRIVATE KEY-----\\n"}'),
+        ("key: |\n    ", "\n    ", "\nother: value"),
+        ("x/", "\r\n", "\r\nmore text of other kinds"),
+        ("AMMM", "", " end"),
+    ):
+        text = before + between.join(lines) + after
+        assert secrets.find(text) == [(len(before), len(text) - len(after), "der_key")], before
+
+
+def test_a_careless_rule_is_outvoted():
+    """Votes drawn from rules of known accuracy: the estimates find it, and one bad vote is not enough."""
+    random = np.random.default_rng(4)
+    good = random.random(40_000) < 0.8
+    wrong = np.array([0.02, 0.05, 0.1, 0.3])  # the last rule calls three in ten good texts bad
+    right = np.array([0.9, 0.8, 0.85, 0.4])
+    bad_votes = random.random((len(good), 4)) < np.where(good[:, None], wrong, right)
+    patterns = Counter(tuple(np.where(row, -1, 1).tolist()) for row in bad_votes)
+    found = rules.estimate(list(patterns.items()), 4)
+    assert abs(found.prior - 0.8) < 0.02
+    assert np.abs(np.array([votes[-1] for votes in found.on_good]) - wrong).max() < 0.02
+    assert np.abs(np.array([votes[-1] for votes in found.on_bad]) - right).max() < 0.03
+    weights = found.weights()
+    odds = lambda votes: found.prior / (1 - found.prior) * np.exp(sum(w[v] for w, v in zip(weights, votes)))
+    assert odds((1, 1, 1, -1)) > 1 > odds((-1, -1, 1, -1))
+
+
+def test_rule_verdicts_agree_with_labels(spark, medium):
+    """Labels are only looked at here; the rules never see them."""
+    judged = rules.rule_verdicts(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").filter("not base_failed")
+    shares = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[1] > 0.98 and shares[0] < 0.1
+    votes = [c for c in judged.columns if c.startswith("vote_")]
+    assert judged.filter("kept").filter(" or ".join(f"{v} = -1" for v in votes)).count() > 0
+
+
 def test_rule_counts_match_a_plain_count(spark, odd):
     def plain(text: str | None) -> tuple[int, ...]:
         text = text or ""

@@ -42,7 +42,7 @@ def domain() -> Column:
 
 def tokens() -> Column:
     """Words of a text, as the measure of its size."""
-    return F.coalesce(F.size(F.split(F.trim("text"), r"\s+")), F.lit(0)).cast("bigint")
+    return F.coalesce(F.size(F.filter(F.split("text", r"\s+"), lambda word: word != "")), F.lit(0)).cast("bigint")
 
 
 def share_out(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:
@@ -64,7 +64,8 @@ def budgets(
     leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget_share: float, max_epochs: int
 ) -> DataFrame:
     """Token budget of each leaf, from leaves with their ``tokens``."""
-    able = leaves.withColumn("capacity", F.col("tokens") * max_epochs)
+    barred = [F.col(level) == value for level in levels for value, weight in weights.get(level, {}).items() if not weight]
+    able = leaves.withColumn("capacity", F.when(reduce(Column.__or__, barred, F.lit(False)), 0).otherwise(F.col("tokens") * max_epochs))
     total = leaves.agg((F.sum("tokens") * budget_share).alias("budget")).withColumn("root", F.lit(0))
     offered, above = total, ["root"]
     for depth, level in enumerate(levels, 1):
@@ -92,7 +93,7 @@ def mix(
     "unknown" for the budget and stays missing in the result.  Documents without
     words have no tokens and are never drawn.  Rows with equal ``doc_id`` are
     drawn together or not at all.  The same seed draws the same documents
-    however the rows are partitioned.
+    however the rows are partitioned.  Columns of the input named ``n_tokens`` or ``epoch`` are replaced.
     """
     spark = documents.sparkSession
     keys = [f"_{level}" for level in levels]
@@ -150,7 +151,7 @@ def mix(
         drawn.withColumn("_times", times)
         .filter("_times > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*documents.columns, "n_tokens", "epoch")
+        .select(*[c for c in documents.columns if c not in ("n_tokens", "epoch")], "n_tokens", "epoch")
     )
 
 

@@ -11,11 +11,13 @@ name of an e-mail address is treated letter by letter in the same way.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
+from secrets import token_hex
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from tributary.llm.texts import map_texts, read_table
 
 ROUNDS = 8
-#: Key for trials; production runs pass their own.
-TRIAL_KEY = "trial"
+#: Environment variable with the secret key. Runs that share it give equal values the same pseudonyms.
+KEY_VARIABLE = "PSEUDONYM_KEY"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -268,6 +270,11 @@ def pseudonymise(documents: DataFrame, key: str, keep: Sequence[str] = ("doc_id"
     return mapped.withColumn("text", F.when(~F.col("_missing"), F.col("text"))).select(*kept, "text", "replaced")
 
 
+def secret_key() -> str:
+    """The key from the environment, or a random one, with which values are linked within one run only."""
+    return os.environ.get(KEY_VARIABLE) or token_hex(32)
+
+
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced."""
-    return pseudonymise(read_table(spark, folder, "documents"), TRIAL_KEY)
+    return pseudonymise(read_table(spark, folder, "documents"), secret_key())

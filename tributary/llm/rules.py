@@ -29,9 +29,9 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 GOOD_FROM = 0.5
-#: Largest share of good text that a rule is taken to call bad. Votes alone cannot tell a kind of
-#: bad text that only one rule sees from a rule that errs.
-MAX_FALSE_ALARMS = 0.01
+#: A word without a letter or digit; two symbols in a row.
+BARE_WORD = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{N}\x20\x09-\x0D]+(?![^\x20\x09-\x0D])"
+SYMBOL_RUN = f"{SYMBOLS}{{2,}}"
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,12 @@ class Rule:
         return F.when(value >= self.bad, -1).when(value <= self.good, 1).otherwise(0)
 
 
+#: Each kind of bad text shows in several rules, so that they can confirm each other.
 RULES = (
     Rule("symbols", "n_symbols / n_words", 0.05, 0.2),
+    Rule("symbol_runs", "n_symbol_runs / n_words", 0.02, 0.1),
+    Rule("bare_words", "n_bare_words / n_words", 0.1, 0.25),
+    Rule("letters", "1 - n_letters / word_chars", 0.07, 0.1),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0.3, 0.6),
     Rule("repeated_words", "n_repeat_words / n_words", 0.2, 0.4),
     Rule("capitals", "n_capitals / word_chars", 0.1, 0.3),
@@ -107,6 +111,9 @@ def measure(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
         F.regexp_count("text", F.lit(SYMBOLS)).cast("bigint").alias("n_symbols"),
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
+        F.regexp_count("text", F.lit(SYMBOL_RUN)).cast("bigint").alias("n_symbol_runs"),
+        F.regexp_count("text", F.lit(BARE_WORD)).cast("bigint").alias("n_bare_words"),
+        F.regexp_count("text", F.lit(r"\p{L}")).cast("bigint").alias("n_letters"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
         F.regexp_count("text", F.lit("!")).cast("bigint").alias("n_shouts"),
         F.size(F.array_distinct("words")).cast("bigint").alias("n_distinct"),
@@ -131,17 +138,10 @@ class Accuracies:
         return [{v: log(good[v] / bad[v]) for v in good} for good, bad in zip(self.on_good, self.on_bad)]
 
 
-def _trusted(votes: dict[int, float]) -> dict[int, float]:
-    """Votes on good text, with bad ones held to the rate of false alarms that a rule may have."""
-    bad = min(votes[-1], MAX_FALSE_ALARMS)
-    rest = (1 - bad) / (1 - votes[-1])
-    return {-1: bad, 0: votes[0] * rest, 1: votes[1] * rest}
-
-
 def estimate(patterns: Sequence[tuple[tuple[int, ...], int]], rules: int, rounds: int = 100) -> Accuracies:
-    """Expectation-maximisation over (votes, number of documents); starts from trusting every bad vote."""
+    """Expectation-maximisation over (votes, number of documents); starts from trusting what two rules call bad."""
     total = sum(count for _, count in patterns)
-    posterior = [0.1 if -1 in votes else 0.9 for votes, _ in patterns]
+    posterior = [0.1 if votes.count(-1) > 1 else 0.9 for votes, _ in patterns]
     found = Accuracies(0.5, ({-1: 1 / 3, 0: 1 / 3, 1: 1 / 3},) * rules, ({-1: 1 / 3, 0: 1 / 3, 1: 1 / 3},) * rules)
     for _ in range(rounds if total else 0):
         sides = []
@@ -153,7 +153,6 @@ def estimate(patterns: Sequence[tuple[tuple[int, ...], int]], rules: int, rounds
                     seen[votes[rule]] += p * count
                 tables.append({vote: n / sum(seen.values()) for vote, n in seen.items()})
             sides.append(tuple(tables))
-        sides[0] = tuple(_trusted(table) for table in sides[0])
         prior = (sum(p * count for (_, count), p in zip(patterns, posterior)) + 1) / (total + 2)
         found = Accuracies(prior, *sides)
         weights = found.weights()

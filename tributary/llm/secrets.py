@@ -30,8 +30,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "der_key", "ssh_key", "signed_token")
 
-#: Base64 text, also broken into lines as in key files; hexadecimal text that starts as a sequence does.
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]{16,})*(?:\r?\n[A-Za-z0-9+/_-]+)?={0,2}")
+#: Where a key in base64 may start: an ASN.1 sequence, or the name of the OpenSSH format.
+KEY_START = re.compile(r"M[A-I][A-Za-z0-9+/_-]{10}|b3BlbnNzaC1rZXktdjEA")
+#: Base64 text up to the end of its line. Lines may be indented, or their ends escaped, as in YAML and JSON files.
+BASE64_LINE = re.compile(r"([A-Za-z0-9+/_-]+)(={0,2})(?:(?:\\r)?\\n|\r?\n[\x20\t]*)?")
+#: Hexadecimal text that starts as a sequence does.
 HEX_BYTES = re.compile(r"(?<![0-9a-fA-F])30(?:[0-9a-fA-F]{2}){31,}")
 TOKEN = re.compile(r"(?<![\w.-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![\w-])")
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
@@ -84,22 +87,29 @@ def is_der_key(data: bytes) -> bool:
     return False
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key: cipher, key derivation and options, the number of keys, then that many and the secret."""
+def sequence_length(data: bytes) -> int:
+    """Bytes of the ASN.1 sequence that the data starts with, if it could be a key; 0 if not."""
+    size = data[1] & 0x7F if data[1] >= 0x80 else 0
+    if data[0] != SEQUENCE or size > 4 or data[2 + size] not in (INTEGER, SEQUENCE):
+        return 0
+    return 2 + size + (int.from_bytes(data[2 : 2 + size], "big") if size else data[1])
+
+
+def ssh_key_length(data: bytes) -> int:
+    """Bytes of the OpenSSH private key that the data starts with: cipher, key derivation and
+    options, the number of keys, then that many and the secret; 0 if it ends before.
+    """
     at = len(magic := b"openssh-key-v1\0")
     if not data.startswith(magic):
-        return False
-    fields = 3
-    while fields:
-        size = int.from_bytes(data[at : at + 4], "big")
-        at += 4 + size
+        return 0
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    keys, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+    for _ in range(min(keys, len(data)) + 1):
         if at + 4 > len(data):
-            return False
-        fields -= 1
-    for _ in range(min(int.from_bytes(data[at : at + 4], "big"), len(data)) + 1):
-        if (at := at + 4 + int.from_bytes(data[at + 4 : at + 8], "big")) + 4 > len(data):
-            return False
-    return at + 4 == len(data)
+            return 0
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at if at <= len(data) else 0
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -110,13 +120,41 @@ def is_signed_token(header: str, payload: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def _base64_from(text: str, start: int, most: int) -> Iterator[tuple[str, int, str]]:
+    """Lines of base64 text from a place on, with where each starts and the padding behind it, until there are enough characters."""
+    while most > 0 and (line := BASE64_LINE.match(text, start)):
+        yield line[1], start, line[2]
+        most -= len(line[1])
+        start = line.end() if line.end() > line.end(2) and not line[2] else len(text)
+
+
+def _key_at(text: str, start: int) -> tuple[int, str] | None:
+    """End and kind of the private key in base64 at a place; its own lengths say where it ends."""
+    if text[start] == "M":
+        kind, length = "der_key", sequence_length(_decoded(text[start : start + 12]))
+    else:
+        whole = "".join(line for line, _, _ in _base64_from(text, start, len(text)))
+        kind, length = "ssh_key", ssh_key_length(_decoded(whole[: len(whole) // 4 * 4 + (len(whole) % 4 > 1) * 4]))
+    missing = wanted = -(-length * 4 // 3)
+    found = []
+    for line, at, padding in _base64_from(text, start, wanted):
+        found.append(line[:missing])
+        missing -= len(found[-1])
+        if not missing:
+            end = at + len(found[-1])
+            data = _decoded("".join(found))
+            if kind == "ssh_key" or is_der_key(data):
+                return end + (len(padding) if len(found[-1]) == len(line) else 0), kind
+    return None
+
+
 def _confirmed(text: str) -> Iterator[tuple[int, int, str]]:
-    for match in BASE64.finditer(text):
-        for found in (match[0], match[0].rpartition("\n")[0].rstrip("\r")):  # the last line may be other text
-            data = _decoded(found)
-            if is_der_key(data) or is_ssh_key(data):
-                yield match.start(), match.start() + len(found), "der_key" if data[:1] == b"\x30" else "ssh_key"
-                break
+    at = 0
+    while match := KEY_START.search(text, at):
+        at = match.start() + 1
+        if key := _key_at(text, match.start()):
+            at = key[0]
+            yield match.start(), *key
     for match in HEX_BYTES.finditer(text):
         if is_der_key(bytes.fromhex(match[0])):
             yield match.start(), match.end(), "der_key"
