@@ -6,7 +6,7 @@ the tasks of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import language, mixture, near_copies, pieces, pseudonyms
@@ -16,12 +16,23 @@ from tributary.llm.texts import read_table, written
 LEAST_LANGUAGE_SCORE = 0.25
 
 
+def _set_aside(docs: DataFrame, *needed: str) -> tuple[DataFrame, list[str], list[Column]]:
+    """Documents whose columns cannot clash with what an operator adds: the ones it needs, and all under new names.
+
+    Also returns those names, and the expressions that give the columns their own names back.
+    """
+    names = [f"_kept_{i}" for i in range(len(docs.columns))]
+    renamed = [F.col(c).alias(name) for c, name in zip(docs.columns, names)]
+    return docs.select(*needed, *renamed), names, [F.col(name).alias(c) for c, name in zip(docs.columns, names)]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those far from every language profile."""
+    """Drop documents without letters, missing and empty texts among them, and those far from every language profile."""
     profiles = language.learn_profiles(docs)
-    found = language.identify(docs, profiles, keep=tuple(docs.columns))
+    rows, names, back = _set_aside(docs, "text")
+    found = language.identify(rows, profiles, keep=tuple(names))
     known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(*docs.columns)
+    return found.filter(known).select(*back)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,18 +50,21 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data in the texts by pseudonyms."""
-    replaced = pseudonyms.pseudonymise(docs, pseudonyms.TRIAL_KEY, keep=docs.columns)
-    return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Replace personal data in the texts by pseudonyms; missing texts stay missing and empty ones empty."""
+    rows, names, back = _set_aside(docs, "text")
+    replaced = pseudonyms.pseudonymise(rows, pseudonyms.secret_key(), keep=names)
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return replaced.select(*[new[c].cast(docs.schema[c].dataType).alias(c) if c in new else own for c, own in zip(docs.columns, back)])
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents by target weights; one drawn for two epochs appears twice."""
-    return mixture.mix(docs.withColumn("domain", mixture.domain())).select(*docs.columns)
+    """Draw documents by target weights; one drawn for two epochs appears twice, one without words never."""
+    rows, _, back = _set_aside(docs, "doc_id", "text", "lang", "source")
+    return mixture.mix(rows.withColumn("domain", mixture.domain())).select(*back)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every drawn document."""
+    """Token ids of every drawn document; a missing or empty text has the end id alone."""
     return pieces.encode_documents(docs, outputs="ids", keep=("doc_id", "lang", "source")).drop("decoded")
 
 
