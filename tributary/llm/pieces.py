@@ -42,7 +42,7 @@ class PieceEncoder:
     The model must leave text as it is, put a space before it and keep repeated spaces.
     """
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, remembered: int = REMEMBERED_WORDS):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.end_id = library.eos_id()
         self.byte_ids = [library.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
@@ -66,8 +66,8 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.shorter = {piece: self._prefix(piece[:-1]) for piece in self.ids}
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.fits = lru_cache(REMEMBERED_WORDS)(self._fits)
-        self.word = lru_cache(REMEMBERED_WORDS)(self._word)
+        self.fits = lru_cache(remembered)(self._fits)
+        self.word = lru_cache(remembered)(self._word)
 
     def join(self, pieces: list[str]) -> list[str]:
         """Join the adjacent pair with the best score, the leftmost of equals, until none is in the vocabulary."""
@@ -179,9 +179,9 @@ class PieceEncoder:
 
 
 @lru_cache(1)
-def encoder_of(model: bytes) -> PieceEncoder:
+def encoder_of(model: bytes, remembered: int) -> PieceEncoder:
     """The encoder that a worker process builds once and keeps, with the words it remembers, for its later tasks."""
-    return PieceEncoder(model)
+    return PieceEncoder(model, remembered)
 
 
 def default_model() -> str:
@@ -193,6 +193,7 @@ def encode_documents(
     model_file: str | None = None,
     outputs: str = "digests",
     keep: tuple[str, ...] = ("doc_id",),
+    remembered: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Encode the whole text of every document and decode it again.
 
@@ -200,13 +201,14 @@ def encode_documents(
     or "ids" (``n_tokens``, ``ids``, ``decoded``).  A missing text counts as
     empty and gives the end id alone.  Repeated rows stay repeated; columns
     beyond ``keep`` are left out.  The model file is read by the caller and sent
-    to the tasks, which need no access to it.
+    to the tasks, which need no access to it.  Worker processes keep up to ``remembered`` words after
+    their tasks, so a job with further stages may want fewer.
     """
     with open(model_file or default_model(), "rb") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def digests() -> Callable[[str], tuple]:
-        encoder = encoder_of(model.value)
+        encoder = encoder_of(model.value, remembered)
 
         def of_text(text: str) -> tuple:
             ids, count, decoded = encoder.encode(text)
@@ -215,7 +217,7 @@ def encode_documents(
         return of_text
 
     def whole() -> Callable[[str], tuple]:
-        encoder = encoder_of(model.value)
+        encoder = encoder_of(model.value, remembered)
 
         def of_text(text: str) -> tuple:
             ids, count, decoded = encoder.encode(text)
