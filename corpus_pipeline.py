@@ -14,6 +14,8 @@ from tributary.llm.texts import read_table, written
 
 #: A text whose n-grams agree with no profile better than this is in none of the known languages.
 LEAST_LANGUAGE_SCORE = 0.25
+#: Words that a worker process keeps from encoding; its memory is also needed by other stages.
+REMEMBERED_WORDS = 50_000
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> tuple[DataFrame, list[str], list[Column]]:
@@ -65,7 +67,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every drawn document; a missing or empty text has the end id alone."""
-    return pieces.encode_documents(docs, outputs="ids", keep=("doc_id", "lang", "source")).drop("decoded")
+    return pieces.encode_documents(docs, outputs="ids", keep=("doc_id", "lang", "source"), remembered=REMEMBERED_WORDS).drop("decoded")
 
 
 STAGES = [
