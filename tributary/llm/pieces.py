@@ -30,9 +30,11 @@ from tributary.llm.texts import map_texts, read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words and pairs of pieces that a worker process remembers, about 170 MB; fewer only cost time.
+#: Words that a worker process remembers, about 130 MB; fewer only cost time.
 REMEMBERED_WORDS = 350_000
 REMEMBERED_LENGTH = 64
+#: Pairs of pieces that a worker process remembers, about 40 MB; to try one again costs far more than to encode a known word.
+REMEMBERED_PAIRS = 200_000
 LONGEST_PIECE = 64
 
 
@@ -66,7 +68,7 @@ class PieceEncoder:
         self.automaton.make_automaton()
         self.shorter = {piece: self._prefix(piece[:-1]) for piece in self.ids}
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
-        self.fits = lru_cache(remembered)(self._fits)
+        self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
         self.word = lru_cache(remembered)(self._word)
 
     def join(self, pieces: list[str]) -> list[str]:
