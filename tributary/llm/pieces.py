@@ -30,8 +30,8 @@ from tributary.llm.texts import map_texts, read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words that a worker process remembers, about 130 MB; fewer only cost time.
-REMEMBERED_WORDS = 350_000
+#: Words that a worker process remembers, about 190 MB; fewer only cost time.
+REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
 #: Pairs of pieces that a worker process remembers, about 40 MB; to try one again costs far more than to encode a known word.
 REMEMBERED_PAIRS = 200_000
