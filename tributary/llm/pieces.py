@@ -36,6 +36,8 @@ REMEMBERED_LENGTH = 64
 #: Pairs of pieces that a worker process remembers, about 40 MB; to try one again costs far more than to encode a known word.
 REMEMBERED_PAIRS = 200_000
 LONGEST_PIECE = 64
+LAST_LATIN = "\u024f"  # last letter of the Latin blocks that alphabets of living languages use
+NO_PIECE = float("-inf")  # score of a pair that is not in the vocabulary
 
 
 class PieceEncoder:
@@ -73,16 +75,17 @@ class PieceEncoder:
 
     def join(self, pieces: list[str]) -> list[str]:
         """Join the adjacent pair with the best score, the leftmost of equals, until none is in the vocabulary."""
-        pieces = list(pieces)
-        while len(pieces) > 1:
-            best = max(
-                ((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in self.scores),
-                default=None,
-            )
-            if best is None:
-                break
-            i = -best[1]
-            pieces[i : i + 2] = [pieces[i] + pieces[i + 1]]
+        pieces, score = list(pieces), self.scores.get
+        scores = [score(a + b, NO_PIECE) for a, b in zip(pieces, pieces[1:])]
+        while scores and (best := max(scores)) != NO_PIECE:
+            i = scores.index(best)
+            joined = pieces[i] + pieces[i + 1]
+            pieces[i : i + 2] = [joined]
+            del scores[i]
+            if i < len(scores):
+                scores[i] = score(joined + pieces[i + 1], NO_PIECE)
+            if i:
+                scores[i - 1] = score(pieces[i - 1] + joined, NO_PIECE)
         return pieces
 
     def _fits(self, left: str, right: str) -> bool:
@@ -140,8 +143,9 @@ class PieceEncoder:
         Two characters that are neighbours in no piece part a word in two that
         are encoded on their own, so a word with a comma is mostly looked up.
         """
-        neighbours = self.neighbours
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in neighbours]
+        neighbours, rest = self.neighbours, word[1:]
+        plain = rest.isalpha() and max(rest) <= LAST_LATIN  # such words hardly ever part, and to look for it takes time
+        cuts = [] if plain else [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in neighbours]
         if cuts:
             parts = [self.word(word[i:j]) for i, j in zip([0, *cuts], [*cuts, len(word)])]
             ids_of, counts, texts = zip(*parts)
