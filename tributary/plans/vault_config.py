@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.keys import hash_key
 from tributary.functions.text import phone_digits_tail
+from tributary.operators.part_link import Parent, PartLink
 from tributary.operators.vault import (
     MatchRule,
     Staged,
@@ -158,6 +159,22 @@ PHONE_SAME_AS = SameAsSpec(
     ),
 )
 
+# Order items tie orders to products and sellers; their extract has no landing files.
+ORDER_ITEMS = PartLink(
+    "link_order_item",
+    "sat_order_item",
+    "order_item_hk",
+    (
+        Parent("hub_order", "order", "order_id", "ERP"),
+        Parent("hub_product", "product", "product_id", "ECOMMERCE"),
+        Parent("hub_seller", "seller", "seller_id", "ECOMMERCE"),
+    ),
+    "order_item_id",
+    "item_sequence_bk",
+    ("price", "freight_value", "shipping_limit_date"),
+    "ecommerce",
+)
+
 OBJECTS = {spec.name: spec for spec in (*HUBS, *LINKS, *DEPENDENT_LINKS, *SATELLITES, *SAME_AS)}
 
 # Load tiers: parents first; the payment satellite follows its link.

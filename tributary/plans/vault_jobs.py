@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators.part_link import load_part_link
 from tributary.operators.vault import LoadResult, load
-from tributary.plans.vault_config import OBJECTS, PHONE_RULE, PHONE_SAME_AS, TIERS, stage_object
-from tributary.sources.landing import read_bronze
+from tributary.plans.vault_config import OBJECTS, ORDER_ITEMS, PHONE_RULE, PHONE_SAME_AS, TIERS, stage_object
+from tributary.sources.landing import read_bronze, read_table
 from tributary.sources.storage import run_folder
 
 log = logging.getLogger(__name__)
@@ -145,6 +146,21 @@ def sat_seller_ecommerce_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load_one(spark, base_dir, "sat_seller_ecommerce")
 
 
+def load_order_items(spark: SparkSession, base_dir: str, target_root: str) -> list[LoadResult]:
+    """Load the hubs that order items refer to, then the items' link with its satellite and any parents still missing."""
+    hubs = load_objects(spark, bronze_reader(spark, base_dir), target_root, [p.hub for p in ORDER_ITEMS.parents])
+    results = hubs + load_part_link(spark, read_table(spark, base_dir, "order_items"), ORDER_ITEMS, target_root)
+    load_report(spark, results, with_rejects=True).write.mode("append").parquet(f"{target_root}/_load_log")
+    return results
+
+
+def link_order_item_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The link that ties each order item to its order, product and seller."""
+    target_root = run_folder(spark, "vault")
+    load_order_items(spark, base_dir, target_root)
+    return spark.read.parquet(f"{target_root}/{ORDER_ITEMS.name}")
+
+
 def same_as_customer_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load_one(spark, base_dir, "same_as_link_customer")
 

@@ -176,3 +176,16 @@ SAME_AS_PHONE_SQL = _same_as_sql(
 )
 
 __all__ = [name for name in dir() if name.endswith("_SQL")] + ["columns"]
+
+# Load times and record sources of order items are those of the run, so they are left out.
+LINK_ORDER_ITEM_SQL = f"""
+WITH i AS (
+  SELECT {h("'ERP'", 'order_id')} AS order_hk, {h("'ECOMMERCE'", 'product_id')} AS product_hk,
+         {h("'ECOMMERCE'", 'seller_id')} AS seller_hk, {norm('order_item_id')} AS item_sequence_bk
+  FROM order_items
+  WHERE NOT ({blank('order_id')} OR {blank('product_id')} OR {blank('seller_id')} OR {blank('order_item_id')})
+)
+SELECT {h('order_hk', 'item_sequence_bk')} AS order_item_hk, order_hk, product_hk, seller_hk, item_sequence_bk
+FROM i
+QUALIFY row_number() OVER (PARTITION BY order_hk, item_sequence_bk ORDER BY product_hk, seller_hk) = 1
+"""

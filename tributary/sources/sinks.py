@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.sources.metrics import observed_count
-from tributary.sources.storage import path_exists
+from tributary.sources.storage import path_exists, run_folder
 
 
 def read_if_exists(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame | None:
@@ -33,6 +33,13 @@ def read_if_exists(spark: SparkSession, path: str, merge_schema: bool = False) -
         raise
 
 
+def set_aside(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write rows that several later steps read, so they are worked out once, and read them back."""
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     condition = None
     for k in keys:
