@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.operators import graph
 from tributary.operators.graph import connected_components
 
 
@@ -29,6 +30,16 @@ def test_hub_repeats_and_loops(spark):
     assert got["b"] == got["c"] == "b" and "d" not in got
 
 
+def test_small_groups_settle_before_the_rounds(spark, monkeypatch):
+    left, settle = [], graph._settle
+    monkeypatch.setattr(graph, "_settle", lambda edges: left.append(edges.count()) or settle(edges))
+    pairs = spark.range(1000).select((F.col("id") * 3).alias("src"), (F.col("id") * 3 + 1).alias("dst"))
+    path = spark.createDataFrame([(9001, 9002), (9002, 9003), (9003, 9004)], pairs.schema)
+    got = found(spark, pairs.unionByName(path))
+    assert left == [2] and len(got) == 2004
+    assert all(got[i * 3 + 1] == i * 3 for i in range(1000)) and {got[i] for i in range(9001, 9005)} == {9001}
+
+
 def test_no_edges(spark):
     assert found(spark, spark.createDataFrame([], "src bigint, dst bigint")) == {}
 

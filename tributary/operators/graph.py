@@ -1,6 +1,10 @@
 """Connected components of an undirected graph too large for one machine.
 
-The edges are rewritten until every vertex points straight at the smallest
+First every vertex is replaced by the smallest of itself and its neighbours.
+Edges whose ends become the same are done, which settles most small components at
+once, so the rounds that follow see only the rest.
+
+There the edges are rewritten until every vertex points straight at the smallest
 vertex of its component.  A round first links each vertex's larger neighbours
 to its smallest neighbour, then links each vertex and its smaller neighbours to
 the smallest of them.  Both steps keep components intact and shorten paths
@@ -51,12 +55,27 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     A vertex without an edge to another one is not listed.
     """
     checkpoint_root(spark)
-    current = (
+    single = (
         edges.filter(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .distinct()
         .checkpoint()
     )
+    both = single.unionByName(single.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    near = both.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("near"))
+    near = near.select("vertex", F.least("vertex", "near").alias("near")).checkpoint()
+    rest = single
+    for side in ("src", "dst"):
+        rest = rest.join(near.withColumnRenamed("vertex", side), side).drop(side).withColumnRenamed("near", side)
+    settled = _settle(rest.filter(F.col("src") != F.col("dst")))
+    return near.join(settled.select(F.col("vertex").alias("near"), "component"), "near", "left").select(
+        "vertex", F.coalesce("component", "near").alias("component")
+    )
+
+
+def _settle(edges: DataFrame) -> DataFrame:
+    """Smallest vertex of the component of every vertex of edges without loops."""
+    current = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
     fingerprint = None
     while True:
         found = current.agg(
