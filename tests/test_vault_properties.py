@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.oracle import spark_rows
 from tributary.functions.keys import hash_key
-from tributary.operators.vault import MatchRule, load, stage_dependent_link, stage_hub, stage_link, stage_same_as, stage_satellite
+from tributary.operators.vault import (
+    MatchRule, collapse_versions, load, match_evidence, stage_dependent_link, stage_hub, stage_link, stage_same_as, stage_satellite,
+)
 from tributary.plans import vault_jobs
 from tributary.sources.storage import run_folder
 
@@ -161,6 +163,26 @@ def test_salted_hot_values_give_the_same_pairs(spark):
     assert spark_rows(plain) == spark_rows(salted)
 
 
+def test_evidence_is_shuffled_by_short_ids(spark):
+    # made-up evidence of two rows for one identity
+    crm = bronze(spark, [("c1", "a@e", T0, "crm", None), (" C1", "A@E ", T0, "crm", None)], "id string, email string")
+    found, _ = match_evidence("same_as", [(crm, MatchRule("id", "CRM", "email", "EXACT_EMAIL"))])
+    shuffled = found._jdf.queryExecution().executedPlan().toString().partition("Exchange")[2]
+    assert "_id" in shuffled and "sha2(" not in shuffled
+    assert [(r.value, r.hk) for r in found.collect()] == [("A@E", found.select(hash_key(F.lit("CRM"), F.lit("C1"))).first()[0])]
+
+
+def test_parents_with_very_many_rows_have_the_same_versions(spark):
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("hot").alias("hk"),
+        (F.lit(T0) + F.make_dt_interval((F.col("id") % 7).cast("int"))).alias("load_datetime"),
+        F.lit(dt.date(2026, 7, 27)).alias("_source_date"),
+        (F.col("id") % 7 / 2).cast("int").cast("string").alias("hashdiff"),
+    )
+    few, many = collapse_versions(rows, "hk"), collapse_versions(rows, "hk", hot_parent_rows=100)
+    assert few.count() == 1000 + 4 and spark_rows(few) == spark_rows(many)
+
+
 def test_loading_in_landing_order_equals_loading_at_once(spark, small):
     from tributary.plans.vault_config import OBJECTS, stage_object
     from tributary.sources.landing import read_bronze

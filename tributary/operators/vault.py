@@ -227,13 +227,26 @@ def satellite_rows(
     return rows, F.col("_blank"), attributes
 
 
-def collapse_versions(rows: DataFrame, parent_hk: str) -> DataFrame:
+def collapse_versions(rows: DataFrame, parent_hk: str, hot_parent_rows: int = 10_000) -> DataFrame:
     """Keep one row per version key and drop consecutive repeats.
 
+    Rows are wide, so they are shuffled once, by parent.  Only parents with more than
+    ``hot_parent_rows`` rows go another way: Spark first combines their repeated rows where
+    they are read, so no task gets all of them.  Such parents are few enough to broadcast.
+    """
+    parent = F.xxhash64(parent_hk).alias("_parent")
+    hot = rows.groupBy(parent).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_parent_rows).select("_parent")
+    keyed, hot = rows.withColumn("_parent", parent), F.broadcast(hot)
+    few = keyed.join(hot, "_parent", "left_anti").drop("_parent").repartition(parent_hk)
+    many = keyed.join(hot, "_parent", "left_semi").drop("_parent")
+    return _collapse(few, parent_hk).unionByName(_collapse(many, parent_hk))
+
+
+def _collapse(rows: DataFrame, parent_hk: str) -> DataFrame:
+    """One row per version key without consecutive repeats.
+
     Per (parent, load time, source date) the row with the smallest hashdiff
-    wins.  That choice is an aggregate, so Spark combines repeated rows on
-    the map side before shuffling: a key with very many repeated rows costs
-    no more than any other.  A parent's versions, at most one per delivery,
+    wins.  A parent's versions, at most one per delivery,
     are then ordered by load time and source date (NULL first); the first and
     every version whose hashdiff differs from the one before remain, so
     A, B, B, A gives three versions.
@@ -281,7 +294,10 @@ class MatchRule:
 def match_evidence(
     name: str, evidence: Sequence[tuple[DataFrame, MatchRule]], fallback_source: str | None = None
 ) -> tuple[DataFrame, Observation]:
-    """One row per (rule, value, identity) with its earliest load time, and the counter of rejected rows."""
+    """One row per (rule, value, identity) with its earliest load time, and the counter of rejected rows.
+
+    Rows are grouped by the identity's own id, which is much shorter than its hash.
+    """
     parts = []
     for df, rule in evidence:
         if rule.id_column not in df.columns or rule.value_column not in df.columns:
@@ -289,7 +305,7 @@ def match_evidence(
         value = rule.value(F.col(rule.value_column))
         parts.append(
             df.select(
-                hash_key(F.lit(rule.context), rule.id_column).alias("hk"),
+                norm(rule.id_column).alias("_id"),
                 F.lit(rule.context).alias("ctx"),
                 F.lit(rule.rule).alias("rule"),
                 value.alias("value"),
@@ -305,8 +321,9 @@ def match_evidence(
     observed, observation = _observe_rejects(union, blank, name)
     ev = (
         observed.filter(~blank)
-        .groupBy("rule", "value", "hk", "ctx")
+        .groupBy("rule", "value", "_id", "ctx")
         .agg(_earliest(F.col("_t"), F.col("_s")).alias("first"))
+        .select("rule", "value", hash_key("ctx", "_id").alias("hk"), "ctx", "first")
     )
     return ev, observation
 
@@ -331,9 +348,11 @@ def stage_same_as(
     of one.  Every pair still appears exactly once.  The table of hot values
     has at most (evidence rows / ``hot_value_rows``) entries; it is not
     forced into a broadcast, so adaptive execution broadcasts it only when
-    it is small at run time and shuffles otherwise.
+    it is small at run time and shuffles otherwise.  Until the end, keys are
+    bytes, which are half as long as their text and sort like it.
     """
     ev, observation = match_evidence(name, evidence, fallback_source)
+    ev = ev.withColumn("hk", F.unhex("hk"))
     hot = (
         ev.groupBy("rule", "value")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -365,6 +384,7 @@ def stage_same_as(
     rows = (
         pairs.groupBy("customer_hk_left", "customer_hk_right", "match_rule")
         .agg(F.min("pair").alias("pair"))
+        .withColumns({side: F.lower(F.hex(side)) for side in ("customer_hk_left", "customer_hk_right")})
         .select(
             "customer_hk_left",
             "customer_hk_right",
