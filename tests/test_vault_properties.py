@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +211,19 @@ def test_loading_in_landing_order_equals_loading_at_once(spark, small):
         b = spark.read.parquet(f"{at_once}/{n}")
         columns = [c for c in b.columns if not (n.startswith("hub_") and c == "record_source")]
         assert spark_rows(a, columns) == spark_rows(b, columns), n
+
+
+def shuffled_columns(df):
+    """Names of the columns that a plan's exchanges move."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved
+    return [{column.strip().partition("#")[0] for column in columns.split(", ")} for columns in moved]
+
+
+@pytest.mark.parametrize("name", ["same_as_link_customer"])
+def test_hashes_are_worked_out_after_shuffling(spark, small, name):
+    from tributary.plans.vault_config import OBJECTS, stage_object
+
+    moved = shuffled_columns(stage_object(OBJECTS[name], vault_jobs.bronze_reader(spark, small)).frame)
+    assert not {c for c in set().union(*moved) if c.endswith("hk") or "_hk_" in c}

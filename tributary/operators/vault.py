@@ -19,19 +19,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.keys import hash_key, hash_typed, is_blank, norm
+from tributary.functions.keys import hash_key, hash_typed, is_blank, key_text, norm
 from tributary.sources.landing import TECHNICAL_COLUMNS, source_columns
 from tributary.sources.metrics import observed_count
-from tributary.sources.sinks import insert_only_merge
+from tributary.sources.sinks import insert_only_merge, read_if_exists
 
 LOAD_TIME = "_ingested_at"
 RECORD_SOURCE = "_source_system"
 SOURCE_DATE = "_source_date"
+#: Groups in which rows are counted to find keys that have very many.
+KEY_GROUPS = 100_000
 
 
 @dataclass
 class Staged:
-    """Rows one vault object should hold, with their key and reject counter."""
+    """Rows one vault object should hold, with their key and reject counter.
+    """
 
     name: str
     frame: DataFrame
@@ -209,13 +212,15 @@ def satellite_rows(
     key_parts: Sequence[Column],
     exclude: Sequence[str],
     fallback_source: str,
+    keep: Sequence[str] = (),
 ) -> tuple[DataFrame, Column, list[str]]:
-    """Hash every Bronze row of a satellite: parent key, version key, hashdiff."""
+    """Hash every Bronze row of a satellite: parent key, version key, hashdiff; columns ``keep`` stay as they are."""
     attributes = satellite_attributes(df, exclude)
     types = {f.name: f.dataType for f in df.schema.fields}
     blank = reduce(lambda a, b: a | b, [is_blank(p) for p in key_parts])
     source_date = F.col(SOURCE_DATE) if SOURCE_DATE in df.columns else F.lit(None).cast("date")
     rows = df.select(
+        *keep,
         parent_key.alias(parent_hk),
         _load_time(df).alias("load_datetime"),
         _record_source(df, fallback_source).alias("record_source"),
@@ -227,6 +232,17 @@ def satellite_rows(
     return rows, F.col("_blank"), attributes
 
 
+def _part_by_rows(rows: DataFrame, keys: Sequence[str], most: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key has few rows, and the others, among them those of every key with more than ``most`` rows.
+
+    Rows are counted by a short hash of the key, so counting moves little and its result is small enough to broadcast.
+    """
+    hashed = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS)).cast("int").alias("_group")
+    hot = rows.groupBy(hashed).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > most).select("_group")
+    grouped, hot = rows.select("*", hashed), F.broadcast(hot)
+    return grouped.join(hot, "_group", "left_anti").drop("_group"), grouped.join(hot, "_group", "left_semi").drop("_group")
+
+
 def collapse_versions(rows: DataFrame, parent_hk: str, hot_parent_rows: int = 10_000) -> DataFrame:
     """Keep one row per version key and drop consecutive repeats.
 
@@ -291,13 +307,10 @@ class MatchRule:
     value: Callable[[Column], Column] = norm
 
 
-def match_evidence(
-    name: str, evidence: Sequence[tuple[DataFrame, MatchRule]], fallback_source: str | None = None
+def _evidence_rows(
+    name: str, evidence: Sequence[tuple[DataFrame, MatchRule]], fallback_source: str | None
 ) -> tuple[DataFrame, Observation]:
-    """One row per (rule, value, identity) with its earliest load time, and the counter of rejected rows.
-
-    Rows are grouped by the identity's own id, which is much shorter than its hash.
-    """
+    """Each source row's identity and value under each rule, and the counter of rejected rows."""
     parts = []
     for df, rule in evidence:
         if rule.id_column not in df.columns or rule.value_column not in df.columns:
@@ -319,13 +332,42 @@ def match_evidence(
     union = _union(parts)
     blank = F.col("_blank_id") | F.col("value").isNull() | (F.col("value") == "")
     observed, observation = _observe_rejects(union, blank, name)
-    ev = (
-        observed.filter(~blank)
-        .groupBy("rule", "value", "_id", "ctx")
-        .agg(_earliest(F.col("_t"), F.col("_s")).alias("first"))
-        .select("rule", "value", hash_key("ctx", "_id").alias("hk"), "ctx", "first")
+    return observed.filter(~blank).drop("_blank_id"), observation
+
+
+def _earliest_evidence(rows: DataFrame) -> DataFrame:
+    """One row per (rule, value, identity) with its earliest load time."""
+    return rows.groupBy("rule", "value", "_id", "ctx").agg(_earliest(F.col("_t"), F.col("_s")).alias("first"))
+
+
+def match_evidence(
+    name: str, evidence: Sequence[tuple[DataFrame, MatchRule]], fallback_source: str | None = None
+) -> tuple[DataFrame, Observation]:
+    """One row per (rule, value, identity) with its earliest load time, and the counter of rejected rows.
+
+    Rows are grouped by the identity's own id, which is much shorter than its hash.  Each identity
+    has its hash as ``hk`` and the text behind it as ``key``.
+    """
+    rows, observation = _evidence_rows(name, evidence, fallback_source)
+    keys = hash_key("ctx", "_id").alias("hk"), key_text("ctx", "_id").alias("key")
+    return _earliest_evidence(rows).select("rule", "value", *keys, "ctx", "first"), observation
+
+
+def _pairs(left: DataFrame, right: DataFrame, *salt: str) -> DataFrame:
+    """Pairs of identities of different contexts with a common value, the one with the smaller key on the left."""
+    left, right = (side.withColumn("hk", F.unhex(hash_key("ctx", "_id"))) for side in (left, right))
+    left, right = left.alias("l"), right.alias("r")
+    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("rule", "value", *salt)]
+    return left.join(right, reduce(Column.__and__, [*same, F.col("l.ctx") != F.col("r.ctx"), F.col("l.hk") < F.col("r.hk")])).select(
+        F.col("l._id").alias("id_l"),
+        F.col("l.ctx").alias("ctx_l"),
+        F.col("r._id").alias("id_r"),
+        F.col("r.ctx").alias("ctx_r"),
+        F.col("l.rule").alias("match_rule"),
+        F.greatest(F.col("l.first.t"), F.col("r.first.t")).alias("t"),
+        F.col("l.value").alias("value"),
+        F.concat_ws("+", F.col("l.first.s"), F.col("r.first.s")).alias("source"),
     )
-    return ev, observation
 
 
 def stage_same_as(
@@ -342,54 +384,34 @@ def stage_same_as(
     with the earliest pair time (the later side's load time), then the
     smallest value, is kept.  Identities are never merged.
 
-    A value shared by more than ``hot_value_rows`` identities is split into
-    salt buckets: its left rows take one bucket each and its right rows are
-    repeated once per bucket, so its pairs are produced by many tasks instead
-    of one.  Every pair still appears exactly once.  The table of hot values
-    has at most (evidence rows / ``hot_value_rows``) entries; it is not
-    forced into a broadcast, so adaptive execution broadcasts it only when
-    it is small at run time and shuffles otherwise.  Until the end, keys are
-    bytes, which are half as long as their text and sort like it.
+    Evidence is shuffled once, by value, and paired where it lies.  Only values with more than
+    ``hot_value_rows`` rows go another way: they are split into
+    salt buckets; their left rows take one bucket each and their right rows are
+    repeated once per bucket, so their pairs are produced by many tasks instead
+    of one.  Every pair still appears exactly once.  Rows travel with the
+    identities' own ids; hashes, which are longer and do not compress, are worked out
+    where they are needed.
     """
-    ev, observation = match_evidence(name, evidence, fallback_source)
-    ev = ev.withColumn("hk", F.unhex("hk"))
-    hot = (
-        ev.groupBy("rule", "value")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > hot_value_rows)
-        .select("rule", "value", F.ceil(F.col("_n") / hot_value_rows).cast("int").alias("_salts"))
-    )
-    salted = ev.join(hot, ["rule", "value"], "left").withColumn("_salts", F.coalesce("_salts", F.lit(1)))
-    left = salted.withColumn("_salt", F.pmod(F.xxhash64("hk"), F.col("_salts"))).alias("l")
-    right = salted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).alias("r")
-    pairs = left.join(
-        right,
-        (F.col("l.rule") == F.col("r.rule"))
-        & (F.col("l.value") == F.col("r.value"))
-        & (F.col("l._salt") == F.col("r._salt"))
-        & (F.col("l.ctx") != F.col("r.ctx"))
-        & (F.col("l.hk") < F.col("r.hk")),
-    ).select(
-        F.col("l.hk").alias("customer_hk_left"),
-        F.col("r.hk").alias("customer_hk_right"),
-        F.col("l.rule").alias("match_rule"),
-        F.struct(
-            F.greatest(F.col("l.first.t"), F.col("r.first.t")).alias("t"),
-            F.col("l.value").alias("value"),
-            F.col("l.ctx").alias("ctx_l"),
-            F.col("r.ctx").alias("ctx_r"),
-            F.concat_ws("+", F.col("l.first.s"), F.col("r.first.s")).alias("source"),
-        ).alias("pair"),
-    )
+    rows, observation = _evidence_rows(name, evidence, fallback_source)
+    few, many = _part_by_rows(rows, ("rule", "value"), hot_value_rows)
+    lone = _earliest_evidence(few.repartition("rule", "value"))
+    shared = _earliest_evidence(many)
+    salts = shared.groupBy("rule", "value").agg(F.ceil(F.count(F.lit(1)) / hot_value_rows).cast("int").alias("_salts"))
+    salted = shared.join(salts, ["rule", "value"])
+    left = salted.withColumn("_salt", F.pmod(F.xxhash64("ctx", "_id"), F.col("_salts")))
+    right = salted.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     rows = (
-        pairs.groupBy("customer_hk_left", "customer_hk_right", "match_rule")
-        .agg(F.min("pair").alias("pair"))
-        .withColumns({side: F.lower(F.hex(side)) for side in ("customer_hk_left", "customer_hk_right")})
+        _pairs(lone, lone)
+        .unionByName(_pairs(left, right, "_salt"))
+        .repartition("ctx_l", "id_l")  # pairs of one identity side by side, where their equal keys compress
+        .groupBy("ctx_l", "id_l", "ctx_r", "id_r", "match_rule")
+        .agg(F.min(F.struct("t", "value", "source")).alias("pair"))
+        .withColumns({f"customer_hk_{side}": hash_key(f"ctx_{side[0]}", f"id_{side[0]}") for side in ("left", "right")})
         .select(
             "customer_hk_left",
             "customer_hk_right",
-            F.col("pair.ctx_l").alias("context_left"),
-            F.col("pair.ctx_r").alias("context_right"),
+            F.col("ctx_l").alias("context_left"),
+            F.col("ctx_r").alias("context_right"),
             "match_rule",
             F.col("pair.value").alias("match_value"),
             F.lit(1.0).alias("match_score"),
@@ -404,7 +426,8 @@ def stage_same_as(
 
 def load(spark: SparkSession, staged: Staged, target: str) -> LoadResult:
     """Merge staged rows insert-only into ``target`` and report the counts."""
-    inserted = insert_only_merge(spark, staged.frame, target, staged.keys, label=staged.name)
+    stored = read_if_exists(spark, target)
+    inserted = insert_only_merge(spark, staged.frame, target, staged.keys, label=staged.name, existing=stored)
     rejected = 0
     if staged.rejected is not None:
         rejected = observed_count(staged.rejected, "rejected") or 0
