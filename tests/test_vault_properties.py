@@ -227,3 +227,15 @@ def test_hashes_are_worked_out_after_shuffling(spark, small, name):
 
     moved = shuffled_columns(stage_object(OBJECTS[name], vault_jobs.bronze_reader(spark, small)).frame)
     assert not {c for c in set().union(*moved) if c.endswith("hk") or "_hk_" in c}
+
+
+def test_phone_evidence_is_compared_with_phone_pairs_only(spark, small):
+    from tributary.plans.vault_config import PHONE_SAME_AS, stage_object
+
+    target, bronze = run_folder(spark, "phones"), vault_jobs.bronze_reader(spark, small)
+    vault_jobs.load_objects(spark, bronze, target, ["same_as_link_customer"])
+    path = f"{target}/same_as_link_customer"
+    staged = [stage_object(PHONE_SAME_AS, bronze) for _ in range(2)]
+    assert spark.read.parquet(path).filter(staged[0].alike).isEmpty()
+    first, second = [load(spark, s, path).rows_inserted for s in staged]
+    assert first > 0 and second == 0

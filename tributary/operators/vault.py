@@ -34,12 +34,15 @@ KEY_GROUPS = 100_000
 @dataclass
 class Staged:
     """Rows one vault object should hold, with their key and reject counter.
+
+    ``alike`` tells which stored rows can have the same keys, if not all of them can.
     """
 
     name: str
     frame: DataFrame
     keys: tuple[str, ...]
     rejected: Observation | None = None
+    alike: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -421,12 +424,15 @@ def stage_same_as(
             hash_key("customer_hk_left", "customer_hk_right", "match_rule").alias("same_as_customer_hk"),
         )
     )
-    return Staged(name, rows, ("same_as_customer_hk",), observation)
+    rules = sorted({rule.rule for _, rule in evidence})
+    return Staged(name, rows, ("same_as_customer_hk",), observation, F.col("match_rule").isin(rules))
 
 
 def load(spark: SparkSession, staged: Staged, target: str) -> LoadResult:
     """Merge staged rows insert-only into ``target`` and report the counts."""
     stored = read_if_exists(spark, target)
+    if stored is not None and staged.alike is not None:
+        stored = stored.filter(staged.alike)
     inserted = insert_only_merge(spark, staged.frame, target, staged.keys, label=staged.name, existing=stored)
     rejected = 0
     if staged.rejected is not None:
