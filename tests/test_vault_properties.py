@@ -221,7 +221,7 @@ def shuffled_columns(df):
     return [{column.strip().partition("#")[0] for column in columns.split(", ")} for columns in moved]
 
 
-@pytest.mark.parametrize("name", ["same_as_link_customer"])
+@pytest.mark.parametrize("name", ["same_as_link_customer", "link_customer_order", "link_order_payment_occurrence"])
 def test_hashes_are_worked_out_after_shuffling(spark, small, name):
     from tributary.plans.vault_config import OBJECTS, stage_object
 
@@ -229,6 +229,17 @@ def test_hashes_are_worked_out_after_shuffling(spark, small, name):
     assert not {c for c in set().union(*moved) if c.endswith("hk") or "_hk_" in c}
 
 
+def test_satellite_of_some_columns_has_the_versions_of_all(spark, small):
+    from tributary.plans.vault_config import OBJECTS, stage_object
+
+    bronze = vault_jobs.bronze_reader(spark, small)
+    whole = stage_object(OBJECTS["sat_customer_crm"], bronze).frame
+    some = stage_object(OBJECTS["sat_customer_crm"], bronze, ("email", "city")).frame
+    assert spark_rows(some) == spark_rows(whole.select(*some.columns))
+    assert "street" not in set().union(*shuffled_columns(some)) and {"email", "city"} < set(some.columns)
+    assert any("street" in moved and not {"customer_hk", "hashdiff"} & moved for moved in shuffled_columns(whole))
+
+
 def test_phone_evidence_is_compared_with_phone_pairs_only(spark, small):
     from tributary.plans.vault_config import PHONE_SAME_AS, stage_object
 
