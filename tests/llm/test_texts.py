@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 import sentencepiece
 
-from tributary.llm import language, pieces, pseudonyms, quality, rules, secrets, toxicity
+from tributary.llm import language, near_copies, pieces, pseudonyms, quality, rules, secrets, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score double, size int"
 ODD = [(1, None, None, None, 1.0, 1), (2, "", "en", "a", None, 2), (None, "word " * 30_000, "en", None, 2.0, None), (4, "12 !?", None, "b", 0.0, 4), (4, "12 !?", None, "b", 0.0, 4)]
@@ -50,6 +50,54 @@ def test_pieces_match_the_library():
         assert own.encode(text) == (" ".join(map(str, ids)), len(ids), library.decode(ids)), text[:60]
 
 
+def test_texts_encoded_together_match_the_library():
+    with open(pieces.default_model(), "rb") as file:
+        model = file.read()
+    own, library = pieces.PieceEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    pick = random.Random(5)
+    known = [p.replace("▁", " ") for p in own.ids]
+    texts = ["", " ", "a▁b", "\0 \0a", "執 😀é", "a" * 500, "x  y", ""] + ["".join(pick.choices(known, k=8)) for _ in range(3000)]
+    texts += ["".join(pick.choices(["th", "er", "ing", "é", "執", "😀", " ", "&", ","], k=40)) for _ in range(3000)]
+    found = own.encode_all(texts)
+    assert [(ids.tolist(), decoded) for ids, decoded in found] == [(ids := library.encode(t, add_eos=True), library.decode(ids)) for t in texts]
+    # To encode new words one by one takes most of the time of a text, so ordinary ones never go that way.
+    own.word.cache_clear()
+    own.encode_all([" ".join("".join(pick.choices("aeinrst", k=9)) for _ in range(2000))])
+    assert own.word.cache_info().misses == 0
+
+
+def test_ngram_counts_match_a_plain_count():
+    for text in ("", "1", "Aé 執, a1\n\nab  ab", "ab ab ß", "ΑΣ Ж\U00010400x", "the then " * 50):
+        letters = re.sub(r"0+", "0", "0" + "".join(c if c.isalpha() else "0" for c in text.lower()) + "0")
+        grams = Counter(letters[i : i + n] for n in (1, 2, 3) for i in range(len(letters) - n + 1)) if len(letters) > 2 else Counter()
+        want = Counter()
+        for gram, n in grams.items():
+            code = 0
+            for c in gram:
+                code = code << language.CODE_BITS | (0 if c == "0" else ord(c))
+            want[code] += n
+        del want[0]
+        codes, counts = language.ngram_counts(text)
+        assert dict(zip(codes.tolist(), counts.tolist())) == want and sorted(codes) == codes.tolist()
+
+
+def test_shingles_match_a_plain_count():
+    pick = random.Random(6)
+    texts = ["", " ", "a", "a b", "B a", "x" * 300_000 + " y z", "\ta b\vc\fd\re\nf  g "]
+    texts += [" ".join(pick.choices(["a", "b", "ab", "ba", "é"], k=n)) for n in (4, 5, 6, 500, 150_000)]
+    owner = {}
+    for text in texts:
+        words = text.lower().encode().split()
+        plain = {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
+        found = near_copies.shingles(text).tolist()
+        assert len(found) == len(plain) and found == sorted(set(found))
+        for value in found:
+            owner.setdefault(value, set()).add(text)
+    assert all(len({t for t in owner[v] if len(t) < 6}) < 2 for v in owner)
+    one, other = (near_copies.shingles(t) for t in ("w " * 60_000 + "a b c d e", "a b c d e"))
+    assert np.isin(other, one).all()
+
+
 def test_languages_are_told_apart(spark, medium):
     held_out = [r for r in language.predicted_languages(spark, medium).collect() if r.held_out]
     known = {r.doc_id: r.lang for r in spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang").collect()}

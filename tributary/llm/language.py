@@ -25,6 +25,7 @@ from tributary.llm.texts import fold, map_texts, read_table
 UNDETERMINED = "und"
 PROFILE_LENGTH = 400
 CODE_BITS = 21  # bits of a Unicode code point
+SHORT_BITS = 10  # bits of a letter of the Latin, Greek and most accented alphabets; three fit into 32
 
 
 @cache
@@ -42,9 +43,18 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = points[np.concatenate(([True], (points[1:] != 0) | (points[:-1] != 0)))]
     if len(points) < 3:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    pairs = points[:-1] << CODE_BITS | points[1:]
-    threes = pairs[:-1] << CODE_BITS | points[2:]
-    return np.unique(np.concatenate((points[points != 0], pairs, threes)), return_counts=True)
+    bits = CODE_BITS
+    if points.max() < 1 << SHORT_BITS:  # short codes have the same order and are sorted faster
+        bits, points = SHORT_BITS, points.astype(np.uint32)
+    pairs = points[:-1] << bits | points[1:]
+    threes = pairs[:-1] << bits | points[2:]
+    codes = np.sort(np.concatenate((points[points != 0], pairs, threes)))
+    edges = np.concatenate(([0], np.flatnonzero(codes[1:] != codes[:-1]) + 1, [len(codes)]))
+    codes, counts = codes[edges[:-1]], edges[1:] - edges[:-1]
+    if bits == CODE_BITS:
+        return codes, counts
+    codes, low = codes.astype(np.int64), (1 << bits) - 1
+    return (codes >> 2 * bits) << 2 * CODE_BITS | (codes >> bits & low) << CODE_BITS | codes & low, counts
 
 
 def _ranked(codes: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:

@@ -19,9 +19,10 @@ No pair is ever a row: a task returns one row for each text with links.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from functools import cache
 from math import comb
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -42,9 +43,18 @@ TOLERANCE = 1e-6
 #: Texts that a block holds, and shingles, whichever comes first; both only bound a task's memory.
 BLOCK_TEXTS, BLOCK_SHINGLES = 1_024, 600_000
 
+#: Bytes of text whose words are hashed at a time; more only take memory.
+HASHED_BYTES = 100_000
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
 _RANDOM = np.random.default_rng(20)
 _WORD_FACTORS = _RANDOM.integers(0, 2**64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _HASH_FACTORS = _RANDOM.integers(0, 2**64, BANDS * BAND_VALUES + STEP_VALUES * STEPS, dtype=np.uint64) | np.uint64(1)
+_BAND_FACTORS = _RANDOM.integers(0, 2**64, BAND_VALUES, dtype=np.uint64) | np.uint64(1)
+_BYTE_VALUES = _RANDOM.integers(0, 2**64, 256, dtype=np.uint64)
+#: Odd, so that a word's hash can be divided by the power at its start and no longer depends on its place.
+_BASE = int(_RANDOM.integers(0, 2**61)) * 8 + 5
+_BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -54,18 +64,46 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+@cache
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(HASHED_BYTES, base, dtype=np.uint64))
+
+
+def _word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word: its bytes' values, weighted by the powers of a base."""
+    if len(text) > HASHED_BYTES and (space := re.compile(rb"\s").search(text, len(text) // 2)):
+        return np.concatenate((_word_hashes(text[: space.start()]), _word_hashes(text[space.end() :])))
+    codes = np.frombuffer(text, dtype=np.uint8)
+    space = np.ones(len(codes) + 2, dtype=bool)
+    space[1:-1] = _SPACE[codes]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    if len(codes) > HASHED_BYTES:  # one very long word
+        powers, back = (np.cumprod(np.full(len(codes), base, dtype=np.uint64)) for base in (_BASE, _BASE_INVERSE))
+    else:
+        powers, back = _powers(_BASE)[: len(codes)], _powers(_BASE_INVERSE)
+    np.cumsum(_BYTE_VALUES[codes] * powers, out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * back[starts])
+
+
 def shingles(text: str) -> np.ndarray:
     """Sorted hashes of a text's distinct shingles; a text of fewer than five words is one shingle.
 
     Words are parted by white space and compared in lower case.
     """
-    words = np.fromiter(map(crc32, text.lower().encode("utf-8", "replace").split()), dtype=np.uint64)
+    words = _word_hashes(text.lower().encode("utf-8", "replace"))
     if not len(words):
         return words
     if len(words) < SHINGLE_WORDS:
         words = np.concatenate((words + np.uint64(1), np.zeros(SHINGLE_WORDS - len(words), dtype=np.uint64)))
     count = len(words) - SHINGLE_WORDS + 1
-    return np.unique(_mixed(sum(_mixed(words[i : i + count] + factor) * factor for i, factor in enumerate(_WORD_FACTORS))))
+    return _distinct(_mixed(sum(words[i : i + count] * factor for i, factor in enumerate(_WORD_FACTORS))))
 
 
 def minhashes(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -82,9 +120,7 @@ def _signed(text: str) -> tuple[bytes | None, int, list[int]]:
     if not len(own):
         return None, 0, []
     bands = minhashes(own, _HASH_FACTORS[: BANDS * BAND_VALUES]).reshape(BANDS, BAND_VALUES)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in bands.T:
-        keys = _mixed(keys * np.uint64(31) + column)
+    keys = _mixed((_mixed(bands) * _BAND_FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
     digest = np.array([len(own), own.sum(), np.bitwise_xor.reduce(_mixed(own))], dtype=np.uint64)
     return digest.tobytes(), len(own), keys.view(np.int64).tolist()
 

@@ -9,8 +9,9 @@ pieces again.  Where nothing fits, the last piece is taken back and its end is
 marked in a bitfield, so no position is tried in vain twice.  The running time
 stays in proportion to the text even for words of many thousand characters.
 
-No piece of the vocabulary continues past a space, so a text is encoded word by
-word, and words that a task has met before are looked up.
+No piece of the vocabulary continues past a space, so texts are encoded word by
+word.  The different words of many texts take their steps together, as arrays;
+words of unusual length or with several spaces go one by one and are remembered.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +33,23 @@ from tributary.llm.texts import map_texts, read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-#: Words that a worker process remembers, about 190 MB; fewer only cost time.
+#: Words encoded one by one that a worker process remembers, 190 MB at most; fewer only cost time.
 REMEMBERED_WORDS = 500_000
 REMEMBERED_LENGTH = 64
+#: Characters of the texts that are encoded together; more only take memory.
+CHARS_TOGETHER = 1_000_000
 #: Pairs of pieces that a worker process remembers, about 40 MB; to try one again costs far more than to encode a known word.
 REMEMBERED_PAIRS = 200_000
 LONGEST_PIECE = 64
 LAST_LATIN = "\u024f"  # last letter of the Latin blocks that alphabets of living languages use
 NO_PIECE = float("-inf")  # score of a pair that is not in the vocabulary
+CODE_BITS = 21  # bits of a Unicode code point
+PAIR_BITS = 20  # bits of a place in the table of pairs
+
+
+def _ranges(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The values of many ranges, one after the other."""
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 class PieceEncoder:
@@ -72,6 +84,32 @@ class PieceEncoder:
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
         self.word = lru_cache(remembered)(self._word)
+        self._index(library.get_piece_size())
+
+    def _index(self, size: int) -> None:
+        """The vocabulary as arrays by id; ``size`` stands for a character outside it, and -1 for no piece at all."""
+        self.unknown = size
+        pieces = {i: piece for piece, i in self.ids.items()}
+        self.pieces_by_id = [pieces.get(i, "") for i in range(size + 1)]
+        self.lengths, self.next_shorter = np.zeros(size + 2, dtype=np.int64), np.full(size + 2, -1)
+        self.lengths[size] = 1
+        nodes, steps, longest = {"": 0}, [], [size]
+        for piece, i in self.ids.items():
+            self.lengths[i], self.next_shorter[i] = len(piece), self.ids.get(self.shorter[piece], -1)
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    steps.append(nodes[piece[: end - 1]] << CODE_BITS | ord(piece[end - 1]))
+                    nodes[piece[:end]] = len(nodes)
+        for start in list(nodes)[1:]:
+            longest.append(self.ids.get(start, longest[nodes[start[:-1]]]))
+        order = np.argsort(steps)
+        self.steps, self.step_to = np.append(np.array(steps)[order], np.iinfo(np.int64).max), np.append(order + 1, 0)
+        self.longest = np.array(longest)
+        self.pairs = np.full(1 << PAIR_BITS, -1)
+        self.decimals = [str(i) for i in range(size)]
+        encoded = [bytes([self.byte_of[i]]) if i in self.byte_of else self.by_id.get(i, "").encode() for i in range(size)]
+        self.bytes, self.byte_sizes = np.frombuffer(b"".join(encoded), dtype=np.uint8), np.array([len(x) for x in encoded])
+        self.byte_starts = np.cumsum(self.byte_sizes) - self.byte_sizes
 
     def join(self, pieces: list[str]) -> list[str]:
         """Join the adjacent pair with the best score, the leftmost of equals, until none is in the vocabulary."""
@@ -173,15 +211,104 @@ class PieceEncoder:
             out.append(by_id.get(i, ""))
         return "".join(out)
 
+    def _longest_at(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Longest piece that starts at each place."""
+        node, going = np.zeros(len(at), dtype=np.int64), np.arange(len(at))
+        while len(going):
+            step = node[going] << CODE_BITS | codes[at]
+            found = np.searchsorted(self.steps, step)
+            known = self.steps[found] == step
+            going, at = going[known], at[known] + 1
+            node[going] = self.step_to[found[known]]
+        return self.longest[node]
+
+    def _fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_fits`` for many pairs; a table keeps the last answer of each of its places."""
+        pair = left * (self.unknown + 1) + right
+        place = (pair * 0x9E3779B1 >> 12) & ((1 << PAIR_BITS) - 1)
+        kept = self.pairs[place]
+        new = np.flatnonzero(kept >> 1 != pair)
+        if len(new):
+            asked, first, same = np.unique(pair[new], return_index=True, return_inverse=True)
+            names = self.pieces_by_id
+            answers = [self._fits(names[a], names[b]) for a, b in zip(left[new[first]].tolist(), right[new[first]].tolist())]
+            kept[new] = (asked << 1 | np.array(answers))[same]
+            self.pairs[place[new]] = kept[new]
+        return (kept & 1).astype(bool)
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that start with their only space, one after the other, and the number of each word's ids.
+
+        All words take a step at a time: accept a piece, try a shorter one or take the last one back.
+        """
+        space = ord(SPACE)
+        codes = np.frombuffer(("".join(words) + SPACE).encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        ended = np.full(len(codes), -1)  # the piece that ends before each place
+        failed = np.zeros(len(codes), dtype=bool)
+        starts = np.flatnonzero(codes == space)
+        at = starts[:-1]
+        piece = self._longest_at(codes, at)
+        while len(at):
+            end = at + self.lengths[piece]
+            good = (piece >= 0) & ~failed[end]
+            asked = np.flatnonzero(good & (piece != self.unknown))
+            left = np.where(codes[at[asked]] == space, self.unknown, ended[at[asked]])
+            good[asked] = self._fit(left, piece[asked])
+            ended[end[good]] = piece[good]
+
+            piece = np.where(good, piece, self.next_shorter[piece])
+            back = np.flatnonzero(piece < 0)
+            failed[at[back]] = True
+            taken = ended[at[back]]
+            ended[at[back]] = -1
+            at = np.where(good, end, at)
+            at[back] -= self.lengths[taken]
+            piece[back] = self.next_shorter[taken]
+
+            going = ~good | (codes[at] != space)
+            at, piece, good = at[going], piece[going], good[going]
+            piece[good] = self._longest_at(codes, at[good])
+        ends = np.flatnonzero(ended >= 0)
+        ids = ended[ends]
+        alone = codes[ends - 1]
+        sizes = np.where(ids == self.unknown, 1 + (alone > 0x7F) + (alone > 0x7FF) + (alone > 0xFFFF), 1)
+        outside = alone[ids == self.unknown].astype(np.uint32).tobytes().decode("utf-32-le").encode()
+        ids = np.repeat(ids, sizes)
+        ids[ids == self.unknown] = np.array(self.byte_ids)[np.frombuffer(outside, dtype=np.uint8)]
+        before = np.append(0, np.cumsum(sizes))[np.searchsorted(ends, starts, side="right")]
+        return ids, np.diff(before)
+
+    def encode_all(self, texts: Sequence[str]) -> list[tuple[np.ndarray, str]]:
+        """Ids of each whole text with the end id, and the decoded text."""
+        words = [[*WORD.findall(SPACE + text.replace(" ", SPACE)), ""] if text else [""] for text in texts]
+        different = set(chain.from_iterable(words))
+        usual = [w for w in different if 1 < len(w) <= REMEMBERED_LENGTH and w[1] != SPACE]
+        others = list(different.difference(usual, [""]))
+        remembered, long = self.word, self._word
+        ids, sizes = self._encode_words(usual)
+        own = [np.array((remembered(w) if len(w) <= REMEMBERED_LENGTH else long(w))[0].split(), dtype=np.int64) for w in others]
+        ids = np.concatenate([ids, *own, [self.end_id]])
+        sizes = np.concatenate([sizes, [len(x) for x in own], [1]]).astype(np.int64)
+
+        places = dict(zip([*usual, *others, ""], range(len(sizes))))
+        order = np.fromiter(map(places.__getitem__, chain.from_iterable(words)), dtype=np.int64)
+        ids = _ranges(ids, (np.cumsum(sizes) - sizes)[order], sizes[order])
+        ends = np.cumsum(sizes[order])[np.cumsum([len(x) for x in words]) - 1].tolist()
+        decoded = _ranges(self.bytes, self.byte_starts[ids], self.byte_sizes[ids]).tobytes()
+        byte_ends = np.cumsum(self.byte_sizes[ids])[np.array(ends) - 1].tolist()
+        return [
+            (ids[start:end], decoded[first:last].decode("utf-8", "replace")[1:])
+            for start, end, first, last in zip([0, *ends], ends, [0, *byte_ends], byte_ends)
+        ]
+
     def encode(self, text: str) -> tuple[str, int, str]:
         """Ids of a whole text with the end id, as decimal text; their number; the decoded text."""
-        if not text:
-            return str(self.end_id), 1, ""
-        words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        remembered, long = self.word, self._word
-        parts = [remembered(w) if len(w) <= REMEMBERED_LENGTH else long(w) for w in words]
-        ids, counts, texts = zip(*parts)
-        return f"{' '.join(ids)} {self.end_id}", sum(counts) + 1, "".join(texts)[1:]
+        ids, decoded = self.encode_all([text])[0]
+        return self.as_text(ids), len(ids), decoded
+
+    def as_text(self, ids: np.ndarray) -> str:
+        """Decimal ids joined by one space."""
+        return " ".join(map(self.decimals.__getitem__, ids.tolist()))
 
 
 @lru_cache(1)
@@ -207,35 +334,32 @@ def encode_documents(
     or "ids" (``n_tokens``, ``ids``, ``decoded``).  A missing text counts as
     empty and gives the end id alone.  Repeated rows stay repeated; columns
     beyond ``keep`` are left out.  The model file is read by the caller and sent
-    to the tasks, which need no access to it.  Worker processes keep up to ``remembered`` words after
-    their tasks, so a job with further stages may want fewer.
+    to the tasks, which need no access to it.  Worker processes keep up to ``remembered`` of the words
+    that are encoded one by one after their tasks, so a job with further stages may want fewer.
     """
     with open(model_file or default_model(), "rb") as file:
         model = documents.sparkSession.sparkContext.broadcast(file.read())
 
-    def digests() -> Callable[[str], tuple]:
+    def digests() -> Callable[[list[str]], list[tuple]]:
         encoder = encoder_of(model.value, remembered)
 
-        def of_text(text: str) -> tuple:
-            ids, count, decoded = encoder.encode(text)
-            return count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
+        def of_texts(texts: list[str]) -> list[tuple]:
+            return [
+                (len(ids), hashlib.sha256(encoder.as_text(ids).encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
+                for ids, decoded in encoder.encode_all(texts)
+            ]
 
-        return of_text
+        return of_texts
 
-    def whole() -> Callable[[str], tuple]:
+    def whole() -> Callable[[list[str]], list[tuple]]:
         encoder = encoder_of(model.value, remembered)
-
-        def of_text(text: str) -> tuple:
-            ids, count, decoded = encoder.encode(text)
-            return count, list(map(int, ids.split())), decoded
-
-        return of_text
+        return lambda texts: [(len(ids), ids, decoded) for ids, decoded in encoder.encode_all(texts)]
 
     if outputs == "digests":
         kinds = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
-        return map_texts(documents, digests, kinds, keep)
+        return map_texts(documents, digests, kinds, keep, chars_together=CHARS_TOGETHER)
     kinds = [("n_tokens", pa.int64()), ("ids", pa.list_(pa.int64())), ("decoded", pa.string())]
-    return map_texts(documents, whole, kinds, keep)
+    return map_texts(documents, whole, kinds, keep, chars_together=CHARS_TOGETHER)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,6 +55,7 @@ def map_texts(
     keep: Iterable[str] = ("doc_id",),
     text: str = "text",
     inputs: Sequence[str] = (),
+    chars_together: int = 0,
 ) -> DataFrame:
     """Columns ``keep`` and, for each row, what a function returns for its whole text.
 
@@ -62,30 +63,36 @@ def map_texts(
     missing text, followed by the values of the columns ``inputs``.  ``outputs`` names the
     returned values and their Arrow types.  Results leave a task whenever the texts behind
     them reach ``PART_CHARS``, so a task never holds the results of many long texts.
+
+    With ``chars_together``, the function gets a list of texts that have about so many characters
+    and returns a list with the values of each.
     """
     keep, first = list(keep), len(list(keep))
     types = {field.name: field.dataType.simpleString() for field in frame.schema}
     schema = ", ".join([f"`{c}` {types[c]}" for c in keep] + [f"`{n}` {_SPARK_TYPES[t]}" for n, t in outputs])
     names = keep + [name for name, _ in outputs]
+    most = chars_together or PART_CHARS
 
-    def part(batch: pa.RecordBatch, start: int, values: list[Sequence[Any]]) -> pa.RecordBatch:
+    def part(batch: pa.RecordBatch, start: int, values: Sequence[Sequence[Any]]) -> pa.RecordBatch:
         arrays = [batch.column(i).slice(start, len(values)) for i in range(first)]
         arrays += [pa.array(column, kind) for column, (_, kind) in zip(zip(*values), outputs)]
         return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = prepare()
+        finish = of_text if chars_together else lambda values: values
         for batch in batches:
             start, chars, values = 0, 0, []
             for row in range(batch.num_rows):
                 own = batch.column(first)[row].as_py() or ""
-                values.append(of_text(own, *(batch.column(i)[row].as_py() for i in range(first + 1, batch.num_columns))))
+                more = (batch.column(i)[row].as_py() for i in range(first + 1, batch.num_columns))
+                values.append(own if chars_together else of_text(own, *more))
                 chars += len(own)
-                if chars >= PART_CHARS:
-                    yield part(batch, start, values)
+                if chars >= most:
+                    yield part(batch, start, finish(values))
                     start, chars, values = row + 1, 0, []
             if values:
-                yield part(batch, start, values)
+                yield part(batch, start, finish(values))
 
     others = [F.col(c).alias(f"_input_{i}") for i, c in enumerate(inputs)]
     return frame.select(*keep, F.col(text).alias("_text"), *others).mapInArrow(run, schema)
